@@ -18,7 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators import reports
+from lendlake.operators import activity, integrity, reports
 from lendlake.sources.tables import Tables, load_tables
 
 
@@ -98,3 +98,106 @@ def member_fines(
 ) -> DataFrame:
     db = load_tables(spark, data_dir)
     return reports.member_fines(db, _as_of(db, as_of), loan_days, daily_fine)
+
+
+# ---------------------------------------------------------------- activity
+def author_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.author_popularity(load_tables(spark, data_dir))
+
+
+def branch_category_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.branch_category_pivot(load_tables(spark, data_dir))
+
+
+def category_branch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.category_branch_rollup(load_tables(spark, data_dir))
+
+
+def daily_circulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_circulation(load_tables(spark, data_dir))
+
+
+def employee_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.employee_monthly_workload(load_tables(spark, data_dir))
+
+
+def lapsed_members(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
+    db = load_tables(spark, data_dir)
+    return activity.lapsed_members(db, _as_of(db, as_of), days)
+
+
+def loan_duration_by_category(spark: SparkSession, data_dir: str, loan_days: int = 30) -> DataFrame:
+    return activity.loan_duration_by_category(load_tables(spark, data_dir), loan_days)
+
+
+def member_borrowing_sessions(spark: SparkSession, data_dir: str, gap_days: int = 7) -> DataFrame:
+    return activity.member_borrowing_sessions(load_tables(spark, data_dir), gap_days)
+
+
+def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.member_cohort_retention(load_tables(spark, data_dir))
+
+
+def member_loan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.member_loan_history(load_tables(spark, data_dir))
+
+
+def monthly_branch_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_branch_loans(load_tables(spark, data_dir))
+
+
+def overdue_aging_by_branch(
+    spark: SparkSession, data_dir: str, as_of=None, loan_days: int = 30, daily_fine: Decimal = Decimal("0.50")
+) -> DataFrame:
+    db = load_tables(spark, data_dir)
+    return activity.overdue_aging_by_branch(db, _as_of(db, as_of), loan_days, daily_fine)
+
+
+def staff_cost_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.staff_cost_per_loan(load_tables(spark, data_dir))
+
+
+def top_books_per_category(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return activity.top_books_per_category(load_tables(spark, data_dir), k)
+
+
+# ---------------------------------------------------------------- integrity
+def orphan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.orphan_returns(load_tables(spark, data_dir))
+
+
+def repeated_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.repeated_returns(load_tables(spark, data_dir))
+
+
+def unreturned_three_ways(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.unreturned_three_ways(load_tables(spark, data_dir))
+
+
+def loan_return_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.loan_return_reconciliation(load_tables(spark, data_dir))
+
+
+def loan_title_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.loan_title_mismatch(load_tables(spark, data_dir))
+
+
+def book_status_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.book_status_drift(load_tables(spark, data_dir))
+
+
+def never_issued_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.never_issued_books(load_tables(spark, data_dir))
+
+
+def members_without_loans(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    db = load_tables(spark, data_dir)
+    return integrity.members_without_loans(db, _as_of(db, as_of))
+
+
+def damaged_returns_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.damaged_returns_by_book(load_tables(spark, data_dir))
+
+
+def loans_issued_while_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    return integrity.loans_issued_while_out(load_tables(spark, data_dir))
