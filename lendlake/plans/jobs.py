@@ -18,7 +18,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators import activity, integrity, reports
+from lendlake.operators import activity, changes, checks, integrity, reports
+from lendlake.session import new_run_dir, shared_dir
+from lendlake.sources import sinks
+from lendlake.sources.schema import BASE_TABLES
 from lendlake.sources.tables import Tables, load_tables
 
 
@@ -201,3 +204,153 @@ def damaged_returns_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loans_issued_while_out(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.loans_issued_while_out(load_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- checks
+def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_primary_keys(load_tables(spark, data_dir))
+
+
+def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_foreign_keys(load_tables(spark, data_dir))
+
+
+def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.check_column_types(load_tables(spark, data_dir))
+
+
+def quarantine_invalid_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean and quarantined loans as tables; return the quarantined rows."""
+    db = load_tables(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "quarantine_invalid_loans")
+    classified = checks.classify_loans(db).checkpoint()
+    sinks.commit_table(classified.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/issued_status")
+    sinks.commit_table(classified.where(F.size("reasons") > 0), f"{out_dir}/issued_status_quarantine")
+    return sinks.read_current(spark, f"{out_dir}/issued_status_quarantine")
+
+
+def dedupe_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One row per loan id; ids with conflicting versions go to a conflicts table."""
+    db = load_tables(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "dedupe_loans")
+    single, conflicts = checks.dedupe_loans(db)
+    sinks.commit_table(conflicts, f"{out_dir}/loan_conflicts")
+    sinks.commit_table(single, f"{out_dir}/issued_status")
+    return sinks.read_current(spark, f"{out_dir}/issued_status")
+
+
+def load_lending_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load, de-duplicate and validate the six base tables; write clean tables
+    and a quarantine; return per-table counts.
+
+    Each table is committed as a unit (clean rows, quarantined rows, counts).
+    A rerun with the same ``out_dir`` skips committed tables and redoes the
+    rest, so a stop part-way never leaves half a table visible.
+    """
+    db = load_tables(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "load_lending_tables")
+    shared_dir(spark)
+    for spec in BASE_TABLES:
+        done = f"{out_dir}/counts/{spec.name}"
+        if sinks.is_committed(spark, done):
+            continue
+        flagged = checks.flag_table(db.table(spec.name), spec).checkpoint()
+        sinks.commit_table(flagged.where(F.size("reasons") == 0).select(*spec.names), f"{out_dir}/clean/{spec.name}")
+        bad = flagged.where(F.size("reasons") > 0).select(
+            F.lit(spec.name).alias("table_name"),
+            F.to_json(F.struct(*spec.names)).alias("row"),
+            "copies",
+            "reasons",
+        )
+        sinks.commit_table(bad, f"{out_dir}/quarantine/{spec.name}")
+        sinks.commit_table(checks.load_counts(flagged, spec.name), done)
+    frames = [sinks.read_current(spark, f"{out_dir}/counts/{s.name}") for s in BASE_TABLES]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+# ---------------------------------------------------------------- changes
+def _merge_job(spark, data_dir, out_dir, job, table, rules, merge_fn) -> DataFrame:
+    """Merge a change feed into a table, restartably.
+
+    Progress is the last change_id folded into the committed table.  A rerun
+    with the same ``out_dir`` starts from that table and applies only the
+    changes after it, so no change is applied twice.
+    """
+    db = load_tables(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, job)
+    feed = db.table(rules.feed)
+    last = sinks.read_text(spark, f"{out_dir}/_last_change_id")
+    if last is not None:
+        db = db.with_tables(**{table: sinks.read_current(spark, f"{out_dir}/{table}", schema=rules.spec.schema)})
+        feed = feed.where(F.col("change_id") > F.lit(int(last)))
+    db = db.with_tables(**{rules.feed: feed})
+    merged, rejected = merge_fn(db)
+    top = feed.agg(F.max("change_id")).first()[0]
+    sinks.commit_table(rejected, f"{out_dir}/rejections/after-{last or 'start'}")
+    sinks.commit_table(merged, f"{out_dir}/{table}")
+    if top is not None:
+        sinks.write_text(spark, f"{out_dir}/_last_change_id", str(top))
+    return sinks.read_current(spark, f"{out_dir}/{table}", schema=rules.spec.schema)
+
+
+def merge_book_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _merge_job(spark, data_dir, out_dir, "merge_book_changes", "books", changes.BOOK_RULES,
+                      changes.merge_book_changes)
+
+
+def merge_member_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _merge_job(spark, data_dir, out_dir, "merge_member_changes", "members", changes.MEMBER_RULES,
+                      changes.merge_member_changes)
+
+
+def insert_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the feed's inserts; write the new catalog and the rejected inserts."""
+    db = load_tables(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "insert_books")
+    books, rejected = changes.insert_books(db)
+    sinks.commit_table(rejected, f"{out_dir}/rejected_inserts")
+    sinks.commit_table(books, f"{out_dir}/books")
+    return sinks.read_current(spark, f"{out_dir}/books")
+
+
+def update_member_addresses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the feed's updates; write the new members table and rejected updates."""
+    db = load_tables(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "update_member_addresses")
+    members, rejected = changes.update_member_addresses(db)
+    sinks.commit_table(rejected, f"{out_dir}/rejected_updates")
+    sinks.commit_table(members, f"{out_dir}/members")
+    return sinks.read_current(spark, f"{out_dir}/members")
+
+
+def delete_voided_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Delete voided loans; write the new loans table and the unmatched void ids."""
+    db = load_tables(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "delete_voided_loans")
+    remaining, unmatched = changes.delete_voided_loans(db)
+    sinks.commit_table(unmatched, f"{out_dir}/unmatched_voids")
+    sinks.commit_table(remaining, f"{out_dir}/issued_status")
+    return sinks.read_current(spark, f"{out_dir}/issued_status")
+
+
+def change_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.change_rejections(load_tables(spark, data_dir))
+
+
+def member_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the members' type-2 history and write it as a table."""
+    db = load_tables(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "member_history")
+    sinks.commit_table(changes.member_history(db), f"{out_dir}/member_history")
+    return sinks.read_current(spark, f"{out_dir}/member_history")
+
+
+def book_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.book_price_history(load_tables(spark, data_dir))
+
+
+def revenue_at_issue_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.revenue_at_issue_price(load_tables(spark, data_dir))
