@@ -18,9 +18,22 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.operators import activity, changes, checks, circulation, integrity, reports
+from lendlake.operators import (
+    activity,
+    calls,
+    changes,
+    checks,
+    circulation,
+    graph,
+    integrity,
+    matching,
+    reports,
+    sampling,
+    sketches,
+)
 from lendlake.session import new_run_dir, shared_dir
-from lendlake.sources import sinks
+from lendlake.plans import snapshots
+from lendlake.sources import exports, sinks
 from lendlake.sources.schema import BASE_TABLES
 from lendlake.sources.tables import Tables, load_tables
 
@@ -481,3 +494,65 @@ def circulation_appended_rows(spark: SparkSession, data_dir: str, out_dir: str |
     loans = _circulation_output(spark, out_dir, "loans_appended")
     rets = _circulation_output(spark, out_dir, "returns_appended")
     return circulation.appended_rows(circulation.CirculationResult(None, loans, rets, None, 0))
+
+
+# ---------------------------------------------------------------- sketches, graph, matching
+def approx_borrowers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_borrowers_per_book(load_tables(spark, data_dir))
+
+
+def approx_loan_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_loan_duration_quantiles(load_tables(spark, data_dir))
+
+
+def approx_top_books(spark: SparkSession, data_dir: str, share: float = 0.001, error: float = 0.0001) -> DataFrame:
+    return sketches.approx_top_books(load_tables(spark, data_dir), share, error)
+
+
+def reader_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.reader_groups(load_tables(spark, data_dir))
+
+
+def book_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return graph.book_rank(load_tables(spark, data_dir))
+
+
+def co_borrowed_pairs(spark: SparkSession, data_dir: str, min_members: int = 20, max_books: int = 1000) -> DataFrame:
+    return graph.co_borrowed_pairs(load_tables(spark, data_dir), min_members, max_books)
+
+
+def duplicate_member_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.duplicate_member_candidates(load_tables(spark, data_dir))
+
+
+def title_edition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.title_edition_groups(load_tables(spark, data_dir))
+
+
+def stratified_loan_sample(spark: SparkSession, data_dir: str, k: int = 100, seed: int = 17) -> DataFrame:
+    return sampling.stratified_loan_sample(load_tables(spark, data_dir), k, seed)
+
+
+def late_calls(spark: SparkSession, data_dir: str, max_delay_seconds: int = 3600) -> DataFrame:
+    return calls.late_calls(load_tables(spark, data_dir), max_delay_seconds)
+
+
+# ---------------------------------------------------------------- tables written
+def write_partitioned_loans(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the loans partitioned by issue month; one row per partition written."""
+    db = load_tables(spark, data_dir)
+    table_path = table_path or new_run_dir(spark, "write_partitioned_loans") + "/issued_status"
+    exports.write_partitioned_loans(db.loans, table_path)
+    back = exports.read_partitioned_loans(spark, table_path)
+    return back.groupBy("month").agg(
+        F.count(F.lit(1)).alias("loans"), F.count_distinct("issued_id").alias("distinct_ids")
+    )
+
+
+def save_report_snapshots(spark: SparkSession, data_dir: str, catalog_dir: str | None = None, as_of=None) -> DataFrame:
+    """Save book_cnts, performance_report, active_members and fines as tables."""
+    db = load_tables(spark, data_dir)
+    catalog_dir = catalog_dir or new_run_dir(spark, "save_report_snapshots")
+    return snapshots.save_report_snapshots(spark, db, catalog_dir, _as_of(db, as_of))
