@@ -26,6 +26,7 @@ from lendlake.operators import (
     circulation,
     graph,
     integrity,
+    learning,
     matching,
     reports,
     sampling,
@@ -556,3 +557,29 @@ def save_report_snapshots(spark: SparkSession, data_dir: str, catalog_dir: str |
     db = load_tables(spark, data_dir)
     catalog_dir = catalog_dir or new_run_dir(spark, "save_report_snapshots")
     return snapshots.save_report_snapshots(spark, db, catalog_dir, _as_of(db, as_of))
+
+
+# ---------------------------------------------------------------- learning
+def late_return_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Open loans with the probability that they come back late."""
+    db = load_tables(spark, data_dir)
+    scored, _auc = learning.late_return_risk(db, _as_of(db, as_of))
+    return scored
+
+
+def member_churn_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Active members with the probability that they stop borrowing."""
+    db = load_tables(spark, data_dir)
+    scored, _auc = learning.member_churn_risk(db, _as_of(db, as_of))
+    return scored
+
+
+def loan_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
+    """Weekly loan forecasts per branch and category."""
+    pred, _mae = learning.loan_demand_forecast(load_tables(spark, data_dir), horizon)
+    return pred
+
+
+def book_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Up to k unborrowed books per member."""
+    return learning.book_recommendations(load_tables(spark, data_dir), k)
