@@ -33,7 +33,8 @@ from lendlake.operators import (
     sketches,
 )
 from lendlake.session import new_run_dir, shared_dir
-from lendlake.plans import snapshots
+from lendlake.plans import nightly, snapshots
+from lendlake.plans.circulation_runs import circulation_output, circulation_state, run_circulation
 from lendlake.sources import exports, sinks
 from lendlake.sources.schema import BASE_TABLES
 from lendlake.sources.tables import Tables, load_tables
@@ -371,116 +372,22 @@ def revenue_at_issue_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- circulation
-def _seq_ranges(calls: DataFrame, chunks: int) -> list[tuple[int | None, int | None]]:
-    """Consecutive seq ranges [lo, hi) of roughly equal size (None = open end)."""
-    if chunks <= 1:
-        return [(None, None)]
-    probs = [i / chunks for i in range(1, chunks)]
-    cuts = sorted(set(int(x) for x in calls.approxQuantile("seq", probs, 0.001)))
-    edges = [None] + cuts + [None]
-    return list(zip(edges[:-1], edges[1:]))
-
-
-def _in_range(lo, hi):
-    cond = F.lit(True)
-    if lo is not None:
-        cond = cond & (F.col("seq") >= F.lit(lo))
-    if hi is not None:
-        cond = cond & (F.col("seq") < F.lit(hi))
-    return cond
-
-
-def run_circulation(
-    spark: SparkSession, data_dir: str, out_dir: str, actions: tuple[str, ...] = ("issue", "return"), chunks: int = 1
-) -> str:
-    """Apply circulation calls in consecutive seq ranges, committing the state
-    after each range; return ``out_dir``.
-
-    State per range: the loans and returns appended so far and the status of
-    every book a call has changed.  ``_chunks_done`` records progress, so a
-    rerun with the same ``out_dir`` resumes after the last committed range and
-    applies each call exactly once.  Splitting into ranges gives the same
-    result as one range, because a range's calls see every earlier range's
-    writes.
-    """
-    shared_dir(spark)
-    db = load_tables(spark, data_dir)
-    calls = db.calls.where(F.col("action").isin(list(actions)))
-    plan_path = f"{out_dir}/_ranges"
-    saved = sinks.read_text(spark, plan_path)
-    if saved is None:
-        ranges = _seq_ranges(calls, chunks)
-        sinks.write_text(spark, plan_path, "\n".join(f"{lo},{hi}" for lo, hi in ranges))
-    else:
-        ranges = [tuple(None if v == "None" else int(v) for v in line.split(",")) for line in saved.splitlines()]
-    done = int(sinks.read_text(spark, f"{out_dir}/_chunks_done") or 0)
-    for i, (lo, hi) in enumerate(ranges):
-        if i < done:
-            continue
-        state = circulation_state(spark, data_dir, out_dir, upto=i)
-        result = circulation.apply_calls(state, calls.where(_in_range(lo, hi)))
-        sinks.commit_table(result.outcomes, f"{out_dir}/outcomes/chunk-{i:05d}")
-        sinks.commit_table(result.new_loans, f"{out_dir}/loans_appended/chunk-{i:05d}")
-        sinks.commit_table(result.new_returns, f"{out_dir}/returns_appended/chunk-{i:05d}")
-        prev = _status_overrides(spark, out_dir, i)
-        merged = (
-            prev.join(result.status_changes.withColumnRenamed("status", "_new"), "isbn", "full")
-            .select("isbn", F.coalesce("_new", "status").alias("status"))
-        )
-        sinks.commit_table(merged, f"{out_dir}/book_status/chunk-{i:05d}")
-        sinks.write_text(spark, f"{out_dir}/_chunks_done", str(i + 1))
-    return out_dir
-
-
-def _chunk_tables(spark, out_dir: str, name: str, upto: int) -> list[DataFrame]:
-    return [sinks.read_current(spark, f"{out_dir}/{name}/chunk-{i:05d}") for i in range(upto)]
-
-
-def _status_overrides(spark, out_dir: str, upto: int) -> DataFrame:
-    if upto == 0:
-        return spark.createDataFrame([], "isbn string, status string")
-    return sinks.read_current(spark, f"{out_dir}/book_status/chunk-{upto - 1:05d}")
-
-
-def circulation_state(spark: SparkSession, data_dir: str, out_dir: str, upto: int | None = None) -> Tables:
-    """The tables after the committed ranges (all of them when ``upto`` is None)."""
-    db = load_tables(spark, data_dir)
-    if upto is None:
-        upto = int(sinks.read_text(spark, f"{out_dir}/_chunks_done") or 0)
-    loans, rets = db.loans, db.returns
-    for f in _chunk_tables(spark, out_dir, "loans_appended", upto):
-        loans = loans.unionByName(f.drop("seq"))
-    for f in _chunk_tables(spark, out_dir, "returns_appended", upto):
-        rets = rets.unionByName(f.drop("seq"))
-    books = circulation.books_after(db, _status_overrides(spark, out_dir, upto))
-    return db.with_tables(issued_status=loans, return_status=rets, books=books)
-
-
-def _circulation_output(spark, out_dir: str, name: str) -> DataFrame:
-    upto = int(sinks.read_text(spark, f"{out_dir}/_chunks_done") or 0)
-    frames = _chunk_tables(spark, out_dir, name, upto)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
 def apply_circulation(spark: SparkSession, data_dir: str, out_dir: str | None = None, chunks: int = 1) -> DataFrame:
     """Apply all issue and return calls; one outcome row per call."""
     out_dir = run_circulation(spark, data_dir, out_dir or new_run_dir(spark, "apply_circulation"), chunks=chunks)
-    return _circulation_output(spark, out_dir, "outcomes").select("seq", "action", "outcome", "isbn")
+    return circulation_output(spark, out_dir, "outcomes").select("seq", "action", "outcome", "isbn")
 
 
 def issue_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the issue calls only; one outcome row per issue call."""
     out_dir = run_circulation(spark, data_dir, out_dir or new_run_dir(spark, "issue_books"), actions=("issue",))
-    return _circulation_output(spark, out_dir, "outcomes").select("seq", "outcome", "isbn")
+    return circulation_output(spark, out_dir, "outcomes").select("seq", "outcome", "isbn")
 
 
 def return_books(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the return calls only; one outcome row per return call."""
     out_dir = run_circulation(spark, data_dir, out_dir or new_run_dir(spark, "return_books"), actions=("return",))
-    return _circulation_output(spark, out_dir, "outcomes").select("seq", "outcome", "isbn", "book_name")
+    return circulation_output(spark, out_dir, "outcomes").select("seq", "outcome", "isbn", "book_name")
 
 
 def circulation_books_after(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -492,8 +399,8 @@ def circulation_books_after(spark: SparkSession, data_dir: str, out_dir: str | N
 def circulation_appended_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The loan and return rows all calls append."""
     out_dir = run_circulation(spark, data_dir, out_dir or new_run_dir(spark, "circulation_appended_rows"))
-    loans = _circulation_output(spark, out_dir, "loans_appended")
-    rets = _circulation_output(spark, out_dir, "returns_appended")
+    loans = circulation_output(spark, out_dir, "loans_appended")
+    rets = circulation_output(spark, out_dir, "returns_appended")
     return circulation.appended_rows(circulation.CirculationResult(None, loans, rets, None, 0))
 
 
@@ -583,3 +490,10 @@ def loan_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 4) -
 def book_recommendations(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Up to k unborrowed books per member."""
     return learning.book_recommendations(load_tables(spark, data_dir), k)
+
+
+def nightly_lending_run(spark: SparkSession, data_dir: str, run_dir: str | None = None, as_of=None) -> DataFrame:
+    """Validate, apply changes, voids and calls, and rebuild the reports."""
+    db = load_tables(spark, data_dir)
+    run_dir = run_dir or new_run_dir(spark, "nightly_lending_run")
+    return nightly.nightly_lending_run(spark, data_dir, run_dir, _as_of(db, as_of))
