@@ -470,7 +470,7 @@ def save_report_snapshots(spark: SparkSession, data_dir: str, catalog_dir: str |
 def late_return_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Open loans with the probability that they come back late."""
     db = load_tables(spark, data_dir)
-    scored, _auc = learning.late_return_risk(db, _as_of(db, as_of))
+    scored, _metrics = learning.late_return_risk(db, _as_of(db, as_of))
     return scored
 
 
