@@ -18,6 +18,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.lineage import cut_lineage
 from lendlake.operators import (
     activity,
     calls,
@@ -238,7 +239,7 @@ def quarantine_invalid_loans(spark: SparkSession, data_dir: str, out_dir: str |
     """Write clean and quarantined loans as tables; return the quarantined rows."""
     db = load_tables(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, "quarantine_invalid_loans")
-    classified = checks.classify_loans(db).checkpoint()
+    classified = cut_lineage(checks.classify_loans(db))
     sinks.commit_table(classified.where(F.size("reasons") == 0).drop("reasons"), f"{out_dir}/issued_status")
     sinks.commit_table(classified.where(F.size("reasons") > 0), f"{out_dir}/issued_status_quarantine")
     return sinks.read_current(spark, f"{out_dir}/issued_status_quarantine")
@@ -269,7 +270,7 @@ def load_lending_tables(spark: SparkSession, data_dir: str, out_dir: str | None
         done = f"{out_dir}/counts/{spec.name}"
         if sinks.is_committed(spark, done):
             continue
-        flagged = checks.flag_table(db.table(spec.name), spec).checkpoint()
+        flagged = cut_lineage(checks.flag_table(db.table(spec.name), spec))
         sinks.commit_table(flagged.where(F.size("reasons") == 0).select(*spec.names), f"{out_dir}/clean/{spec.name}")
         bad = flagged.where(F.size("reasons") > 0).select(
             F.lit(spec.name).alias("table_name"),

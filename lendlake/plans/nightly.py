@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.functions.lineage import cut_lineage
 from lendlake.operators import changes, checks
 from lendlake.plans import snapshots
 from lendlake.plans.circulation_runs import run_circulation_on, state_before, committed_chunks
@@ -70,7 +71,7 @@ def nightly_lending_run(spark: SparkSession, data_dir: str, run_dir: str, as_of:
 
     if not _done(spark, run_dir, "load"):
         for spec in BASE_TABLES:
-            flagged = checks.flag_table(source.table(spec.name), spec).checkpoint()
+            flagged = cut_lineage(checks.flag_table(source.table(spec.name), spec))
             sinks.commit_table(flagged.where(F.size("reasons") == 0).select(*spec.names), f"{run_dir}/load/clean/{spec.name}")
             sinks.commit_table(
                 flagged.where(F.size("reasons") > 0).select(
