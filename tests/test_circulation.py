@@ -110,3 +110,16 @@ def test_issue_return_issue_both_succeed(spark):
     res = circulation.apply_calls(db, calls)
     assert sorted((r.seq, r.outcome) for r in res.outcomes.collect()) == [(1, "issued"), (2, "returned"), (3, "issued")]
     assert circulation.books_after(db, res.status_changes).where(F.col("isbn") == "978-0").first().status == "no"
+
+
+def test_many_ranges_with_compaction_match_one_range(spark, sf0001, tmp_path, monkeypatch):
+    from lendlake.plans import circulation_runs
+
+    monkeypatch.setattr(circulation_runs, "COMPACT_EVERY", 2)
+    one = {tuple(r) for r in jobs.apply_circulation(spark, sf0001, str(tmp_path / "one")).collect()}
+    out = str(tmp_path / "five")
+    five = {tuple(r) for r in jobs.apply_circulation(spark, sf0001, out, chunks=5).collect()}
+    assert one == five
+    assert circulation_runs.sinks.read_text(spark, f"{out}/_compactions")
+    loans = jobs.circulation_state(spark, sf0001, out).loans.count()
+    assert loans == load_tables(spark, sf0001).loans.count() + sum(1 for r in one if r[2] == "issued")
