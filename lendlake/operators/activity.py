@@ -634,3 +634,99 @@ WHERE rank <= 5
 
 def as_of_date(as_of):
     return as_date_literal(as_of)
+
+
+# --------------------------------------------------------------------------
+def fines_by_branch_month(
+    db: Tables,
+    as_of: dt.date | str | None = None,
+    loan_days: int = 30,
+    daily_fine: Decimal | str = Decimal("0.50"),
+) -> DataFrame:
+    """Fines that open loans would carry, per branch and month of issue.
+
+    Open: no return row with the loan's id; NULL dates are left out.  The
+    branch is the issuing employee's, if that branch exists; otherwise NULL.
+    Shows when each branch's backlog of unreturned loans built up.
+    """
+    today = as_of_date(as_of)
+    returned_ids = db.returns.where(F.col("issued_id").isNotNull()).select("issued_id")
+    per = (
+        db.loans.where(F.col("issued_date").isNotNull())
+        .select("issued_id", "issued_emp_id", "issued_date")
+        .join(returned_ids, "issued_id", "left_anti")
+        .groupBy("issued_emp_id", "issued_date")
+        .agg(F.count(F.lit(1)).alias("loans"))
+    )
+    emps = db.employees.select(F.col("emp_id").alias("issued_emp_id"), F.col("branch_id").alias("emp_branch"))
+    branches = db.branch.select(F.col("branch_id").alias("emp_branch"), F.lit(True).alias("known"))
+    located = (
+        per.join(emps, "issued_emp_id", "left")
+        .join(branches, "emp_branch", "left")
+        .withColumn("branch_id", F.when(F.col("known"), F.col("emp_branch")))
+    )
+    age = F.datediff(today, F.col("issued_date"))
+    return located.groupBy("branch_id", month_start("issued_date").alias("month")).agg(
+        F.sum("loans").alias("open_loans"),
+        F.sum(F.when(age > loan_days, F.col("loans")).otherwise(0)).alias("overdue_loans"),
+        F.sum(F.greatest(age - F.lit(loan_days), F.lit(0)) * money(daily_fine) * F.col("loans")).cast(INCOME).alias("fines"),
+    )
+
+
+FINES_BY_BRANCH_MONTH_SQL = f"""
+WITH o AS (SELECT i.*, CAST({AS_OF_SQL} - i.issued_date AS INTEGER) AS age FROM issued_status i
+           WHERE i.issued_date IS NOT NULL
+             AND NOT EXISTS (SELECT 1 FROM return_status r WHERE r.issued_id = i.issued_id))
+SELECT br.branch_id, CAST(date_trunc('month', o.issued_date) AS DATE) AS month, count(*) AS open_loans,
+       count(*) FILTER (WHERE age > 30) AS overdue_loans,
+       CAST(sum(greatest(age - 30, 0) * 0.50) AS DECIMAL(20,2)) AS fines
+FROM o LEFT JOIN employees e ON e.emp_id = o.issued_emp_id
+LEFT JOIN branch br ON br.branch_id = e.branch_id
+GROUP BY 1, 2
+"""
+
+
+def book_turnover(db: Tables, as_of: dt.date | str | None = None, days: int = 365) -> DataFrame:
+    """Per catalog book, how much of the last ``days`` days its loans kept it out.
+
+    A loan is out from its issue day until its first dated return (or
+    ``as_of`` if none); its days inside [as_of - days, as_of) are summed per
+    book.  ``utilisation`` is loan-days over ``days``; it can pass 1 when one
+    copy was lent twice at once.  Books with no loan in the period show 0.
+    """
+    today = as_of_date(as_of)
+    start = F.date_sub(today, days)
+    loans = db.loans.where(F.col("issued_date").isNotNull() & F.col("issued_book_isbn").isNotNull()).groupBy(
+        "issued_id", F.col("issued_book_isbn").alias("isbn")
+    ).agg(F.min("issued_date").alias("d"))
+    firsts = db.returns.where(F.col("issued_id").isNotNull()).groupBy("issued_id").agg(F.min("return_date").alias("ret"))
+    spans = loans.join(firsts, "issued_id", "left").select(
+        "isbn",
+        F.greatest("d", start).alias("a"),
+        F.least(F.coalesce("ret", today), today).alias("b"),
+    )
+    per = (
+        spans.withColumn("out_days", F.greatest(F.datediff("b", "a"), F.lit(0)))
+        .where(F.col("out_days") > 0)
+        .groupBy("isbn")
+        .agg(F.count(F.lit(1)).alias("loans_in_period"), F.sum("out_days").alias("loan_days"))
+    )
+    return db.books.select("isbn", "book_title").join(per, "isbn", "left").select(
+        "isbn",
+        "book_title",
+        F.coalesce("loans_in_period", F.lit(0)).alias("loans_in_period"),
+        F.coalesce("loan_days", F.lit(0)).alias("loan_days"),
+        (F.coalesce("loan_days", F.lit(0)) / F.lit(float(days))).alias("utilisation"),
+    )
+
+
+BOOK_TURNOVER_SQL = f"""
+WITH l AS (SELECT issued_id, issued_book_isbn AS isbn, min(issued_date) AS d FROM issued_status
+           WHERE issued_date IS NOT NULL AND issued_book_isbn IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT issued_id, min(return_date) AS ret FROM return_status WHERE issued_id IS NOT NULL GROUP BY 1),
+s AS (SELECT l.isbn, greatest(l.d, {AS_OF_SQL} - 365) AS a, least(coalesce(r.ret, {AS_OF_SQL}), {AS_OF_SQL}) AS b
+      FROM l LEFT JOIN r USING (issued_id)),
+p AS (SELECT isbn, count(*) AS n, sum(b - a) AS days FROM s WHERE b - a > 0 GROUP BY 1)
+SELECT b.isbn, b.book_title, coalesce(p.n, 0), coalesce(p.days, 0), coalesce(p.days, 0) / 365.0
+FROM books b LEFT JOIN p USING (isbn)
+"""

@@ -498,3 +498,15 @@ def nightly_lending_run(spark: SparkSession, data_dir: str, run_dir: str | None
     db = load_tables(spark, data_dir)
     run_dir = run_dir or new_run_dir(spark, "nightly_lending_run")
     return nightly.nightly_lending_run(spark, data_dir, run_dir, _as_of(db, as_of))
+
+
+def fines_by_branch_month(
+    spark: SparkSession, data_dir: str, as_of=None, loan_days: int = 30, daily_fine: Decimal = Decimal("0.50")
+) -> DataFrame:
+    db = load_tables(spark, data_dir)
+    return activity.fines_by_branch_month(db, _as_of(db, as_of), loan_days, daily_fine)
+
+
+def book_turnover(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
+    db = load_tables(spark, data_dir)
+    return activity.book_turnover(db, _as_of(db, as_of), days)

@@ -17,6 +17,7 @@ LAZY = [
     "check_column_types", "change_rejections", "book_price_history", "revenue_at_issue_price",
     "approx_borrowers_per_book", "approx_loan_duration_quantiles", "approx_top_books", "co_borrowed_pairs",
     "title_edition_groups", "duplicate_member_candidates", "stratified_loan_sample", "late_calls",
+    "fines_by_branch_month", "book_turnover",
 ]
 
 BANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
