@@ -261,7 +261,7 @@ FROM p
 
 # --------------------------------------------------------------------------
 def lapsed_members(db: Tables, as_of: dt.date | str | None = None, days: int = 365) -> DataFrame:
-    cutoff = F.date_sub(as_of_date(as_of), days)
+    cutoff = F.date_sub(as_date_literal(as_of), days)
     per = (
         db.loans.where(F.col("issued_date").isNotNull() & F.col("issued_member_id").isNotNull())
         .groupBy(F.col("issued_member_id").alias("member_id"))
@@ -535,7 +535,7 @@ def overdue_aging_by_branch(
     loan_days: int = 30,
     daily_fine: Decimal | str = Decimal("0.50"),
 ) -> DataFrame:
-    today = as_of_date(as_of)
+    today = as_date_literal(as_of)
     returned_ids = db.returns.where(F.col("issued_id").isNotNull()).select("issued_id")
     open_loans = (
         db.loans.where(F.col("issued_date").isNotNull())
@@ -632,9 +632,6 @@ WHERE rank <= 5
 """
 
 
-def as_of_date(as_of):
-    return as_date_literal(as_of)
-
 
 # --------------------------------------------------------------------------
 def fines_by_branch_month(
@@ -649,7 +646,7 @@ def fines_by_branch_month(
     branch is the issuing employee's, if that branch exists; otherwise NULL.
     Shows when each branch's backlog of unreturned loans built up.
     """
-    today = as_of_date(as_of)
+    today = as_date_literal(as_of)
     returned_ids = db.returns.where(F.col("issued_id").isNotNull()).select("issued_id")
     per = (
         db.loans.where(F.col("issued_date").isNotNull())
@@ -694,7 +691,7 @@ def book_turnover(db: Tables, as_of: dt.date | str | None = None, days: int = 36
     book.  ``utilisation`` is loan-days over ``days``; it can pass 1 when one
     copy was lent twice at once.  Books with no loan in the period show 0.
     """
-    today = as_of_date(as_of)
+    today = as_date_literal(as_of)
     start = F.date_sub(today, days)
     loans = db.loans.where(F.col("issued_date").isNotNull() & F.col("issued_book_isbn").isNotNull()).groupBy(
         "issued_id", F.col("issued_book_isbn").alias("isbn")

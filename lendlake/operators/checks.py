@@ -13,10 +13,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from lendlake.functions.columns import too_long, trimmed_length
-from lendlake.sources.schema import BASE_TABLES, ISSUED_STATUS, SPECS, TableSpec
+from lendlake.sources.schema import BASE_TABLES, ISSUED_STATUS, TableSpec
 from lendlake.sources.tables import Tables
 
 
@@ -124,7 +123,7 @@ CHECK_COLUMN_TYPES_SQL = "\nUNION ALL\n".join(
 
 
 # --------------------------------------------------------------------------
-def _loan_reasons(db: Tables, distinct_loans: DataFrame) -> Column:
+def _loan_reasons() -> Column:
     return F.array_sort(
         F.array_compact(
             F.array(
@@ -154,7 +153,7 @@ def classify_loans(db: Tables) -> DataFrame:
         .join(books, "issued_book_isbn", "left")
         .join(emps, "issued_emp_id", "left")
     )
-    return j.select(*ISSUED_STATUS.names, _loan_reasons(db, d).alias("reasons"))
+    return j.select(*ISSUED_STATUS.names, _loan_reasons().alias("reasons"))
 
 
 def quarantine_invalid_loans(db: Tables) -> DataFrame:
@@ -261,12 +260,3 @@ def _load_sql(s: TableSpec) -> str:
 
 
 LOAD_LENDING_TABLES_SQL = "\nUNION ALL\n".join(_load_sql(s) for s in BASE_TABLES)
-
-QUARANTINE_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("row", T.StringType()),
-     T.StructField("copies", T.LongType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
-)
-
-
-def spec_of(name: str) -> TableSpec:
-    return SPECS[name]

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.reports import AS_OF_SQL, INCOME, as_of_date
+from lendlake.functions.columns import as_date_literal
+from lendlake.operators.reports import AS_OF_SQL, INCOME
 from lendlake.sources.tables import Tables
 
 
@@ -201,7 +202,7 @@ def members_without_loans(db: Tables, as_of=None) -> DataFrame:
         F.col("issued_member_id").alias("member_id")
     )
     return db.members.join(named, "member_id", "left_anti").select(
-        "member_id", "member_name", "reg_date", F.datediff(as_of_date(as_of), F.col("reg_date")).alias("days_registered")
+        "member_id", "member_name", "reg_date", F.datediff(as_date_literal(as_of), F.col("reg_date")).alias("days_registered")
     )
 
 

@@ -191,3 +191,64 @@ def test_daily_circulation_counts_early_returns_on_their_day(spark):
         (D(2024, 1, 3), 1, 0, 1),
         (D(2024, 1, 4), 0, 1, 0),
     ]
+
+
+def _calls(spark, rows):
+    from lendlake.sources.schema import CIRCULATION_CALLS
+
+    t = dt.datetime(2026, 7, 1, 9)
+    full = []
+    for seq, action, lid, isbn in rows:
+        full.append((seq, action, t, t, lid, "R%d" % seq if action == "return" else None,
+                     "C1" if action == "issue" else None, isbn, "E1" if action == "issue" else None, None))
+    return spark.createDataFrame(full, CIRCULATION_CALLS.schema)
+
+
+def test_first_valid_issue_wins(spark):
+    from lendlake.operators import circulation
+
+    db = _db(spark, books=[_book("B1")], loans=[_loan("L1")], members=[("C1", "Ann", "A", None)],
+             employees=[("E1", "n", "Clerk", None, "BR1")])
+    calls = _calls(spark, [(1, "issue", "L1", "B1"), (2, "issue", "N1", "B1"), (3, "issue", "N2", "B1")])
+    res = circulation.apply_calls(db, calls)
+    assert sorted((r.seq, r.outcome) for r in res.outcomes.collect()) == [(1, "invalid"), (2, "issued"), (3, "unavailable")]
+
+
+def test_book_marked_out_stays_unavailable(spark):
+    from lendlake.operators import circulation
+
+    db = _db(spark, books=[_book("B1", status="no")], loans=[], members=[("C1", "Ann", "A", None)],
+             employees=[("E1", "n", "Clerk", None, "BR1")])
+    calls = _calls(spark, [(1, "issue", "N1", "B1"), (2, "return", "N1", None), (3, "issue", "N2", "B1")])
+    res = circulation.apply_calls(db, calls)
+    got = sorted((r.seq, r.outcome) for r in res.outcomes.collect())
+    assert got == [(1, "unavailable"), (2, "unknown_loan"), (3, "unavailable")]
+    assert res.new_returns.count() == 1 and res.new_loans.count() == 0
+
+
+def test_null_price_sorts_first_among_available_books(spark):
+    db = _db(spark, books=[_book("B1", "3.00"), _book("B2", None), _book("B3", "9.00"), _book("B4", "9.00", status="Yes")])
+    assert [r.rental_price for r in reports.available_books(db).collect()] == [None, Decimal("9.00"), Decimal("3.00")]
+
+
+def test_csv_reader_keeps_values_and_types(spark, tmp_path):
+    from lendlake.sources.exports import read_csv_table
+    from lendlake.sources.schema import BRANCH, EMPLOYEES
+
+    # A made-up export: CRLF line ends, quoted commas and quotes, a bare NULL token.
+    (tmp_path / "branch.csv").write_bytes(
+        b'branch_id,manager_id,branch_address,contact_no\r\n'
+        b'"B001","E109","123 Main St, Suite 4","+919099988676"\r\n'
+        b'"B002",NULL," say ""hi"" ","+15550001"\r\n'
+    )
+    rows = read_csv_table(spark, str(tmp_path / "branch.csv"), BRANCH).collect()
+    assert [tuple(r) for r in rows] == [
+        ("B001", "E109", "123 Main St, Suite 4", "+919099988676"),
+        ("B002", None, ' say "hi" ', "+15550001"),
+    ]
+    (tmp_path / "emp.csv").write_bytes(b'emp_id,emp_name,position,salary,branch_id\r\n"E1","A","Clerk","45000.50","B1"\r\n')
+    emp = read_csv_table(spark, str(tmp_path / "emp.csv"), EMPLOYEES).first()
+    assert emp.salary == Decimal("45000.50")
+    (tmp_path / "bad.csv").write_bytes(b'emp_id,name,position,salary,branch_id\r\n"E1","A","Clerk","1.00","B1"\r\n')
+    with pytest.raises(Exception):
+        read_csv_table(spark, str(tmp_path / "bad.csv"), EMPLOYEES).collect()
