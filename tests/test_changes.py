@@ -75,3 +75,34 @@ def test_insert_only_and_update_only_feeds(spark, folder):
     members, _ = changes.update_member_addresses(db)
     _, (table, _, _) = _model(db, changes.MEMBER_RULES, db.member_changes, db.members, ops=("update",))
     assert {r.member_id: {c: r[c] for c in changes.MEMBER_RULES.columns} for r in members.collect()} == table
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_revenue_at_issue_price(spark, folder):
+    import datetime as dt
+    from collections import defaultdict
+    from decimal import Decimal
+
+    db = load_tables(spark, os.path.join(data_root(), folder))
+    rows, (_, _, events) = _model(db, changes.BOOK_RULES, db.book_changes, db.books)
+    intervals = defaultdict(list)
+    for isbn, price, start, end in price_intervals(rows, events):
+        intervals[isbn].append((price, start, end))
+    current = {r.isbn: r.rental_price for r in db.books.collect()}
+    exp = defaultdict(lambda: [0, Decimal(0), Decimal(0), 0])
+    for r in db.loans.collect():
+        if r.issued_date is None:
+            continue
+        at = dt.datetime.combine(r.issued_date, dt.time())
+        price = None
+        for p, start, end in intervals.get(r.issued_book_isbn, []):
+            if (start is None or start <= at) and (end is None or end > at):
+                price = p
+        m = exp[r.issued_date.replace(day=1)]
+        m[0] += 1
+        m[1] += current.get(r.issued_book_isbn) or 0
+        m[2] += price or 0
+        m[3] += price is None
+    got = {r.month: [r.loans, r.revenue_current, r.revenue_at_issue, r.unpriced]
+           for r in changes.revenue_at_issue_price(db).collect()}
+    assert got == {k: v for k, v in exp.items()}
