@@ -24,3 +24,17 @@ def test_snapshots_refuse_to_overwrite(spark, sf0001, tmp_path):
         raise AssertionError("second save should fail")
     except FileExistsError:
         pass
+
+
+def test_partitioned_loans_round_trip_and_rerun_replaces(spark, sf0001, tmp_path):
+    from lendlake.sources import exports
+    from lendlake.sources.tables import load_tables
+
+    path = str(tmp_path / "loans")
+    first = {tuple(r) for r in jobs.write_partitioned_loans(spark, sf0001, path).collect()}
+    second = {tuple(r) for r in jobs.write_partitioned_loans(spark, sf0001, path).collect()}
+    assert first == second
+    src = load_tables(spark, sf0001).loans
+    back = exports.read_partitioned_loans(spark, path).select(*src.columns)
+    assert back.exceptAll(src).count() == 0 and src.exceptAll(back).count() == 0
+    assert sum(r[1] for r in first) == src.count()
