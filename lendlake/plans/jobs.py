@@ -484,7 +484,7 @@ def member_churn_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
 
 def loan_demand_forecast(spark: SparkSession, data_dir: str, horizon: int = 4) -> DataFrame:
     """Weekly loan forecasts per branch and category."""
-    pred, _mae = learning.loan_demand_forecast(load_tables(spark, data_dir), horizon)
+    pred, _metrics = learning.loan_demand_forecast(load_tables(spark, data_dir), horizon)
     return pred
 
 
