@@ -55,6 +55,8 @@ def test_rerun_after_stop_applies_each_call_once(spark, sf0001, tmp_path):
 
 
 def _random_batch(spark, seed):
+    """Made-up catalog, loans and calls: a few copies, reused and overlong
+    loan ids, unknown members and books, NULLs."""
     rnd = random.Random(seed)
     isbns = [f"978-{i}" for i in range(4)]
     books = [(i, "t", "c", None, rnd.choice(["yes", "yes", "no", "Yes", None]), "a", "p") for i in isbns]
