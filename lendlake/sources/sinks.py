@@ -1,11 +1,14 @@
 """Writing tables so that a stopped job can be rerun safely.
 
 A *table folder* holds one sub-folder per write (``v-<time>-<id>``) and a
-``_CURRENT`` file naming the committed one.  A write first lands in a fresh
-version folder; only when Spark has committed every file does ``_CURRENT``
+``_CURRENT`` marker naming the committed one.  A write first lands in a fresh
+version folder; only when Spark has committed every file does the marker
 move to it.  A job stopped half-way leaves an uncommitted folder that
-readers never see, and a rerun writes a new version instead of deleting
-anything.  The pointer is written through Hadoop's FileSystem API, so the
+readers never see, and a rerun writes a new version.
+
+Markers are append-only: each write adds a new entry under
+``<marker>.log/`` named by time, and readers take the newest, so nothing is
+ever deleted or overwritten.  They go through Hadoop's FileSystem API, so the
 same code works on local disk, HDFS or an object store.
 """
 
@@ -26,20 +29,32 @@ def _fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create or replace a small text file (markers and pointers)."""
-    fs, p = _fs(spark, path)
-    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    """Set a small text marker: add a new, newest entry to its log."""
+    jvm = spark.sparkContext._jvm
+    fs, _ = _fs(spark, path)
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.log/_tmp-{uuid.uuid4().hex}")
+    final = jvm.org.apache.hadoop.fs.Path(f"{path}.log/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)  # the previous pointer this module wrote; never data
-    fs.rename(tmp, p)
+    # The entry appears whole or not at all.
+    fs.rename(tmp, final)
+
+
+def _newest_entry(spark: SparkSession, path: str):
+    fs, log = _fs(spark, f"{path}.log")
+    if not fs.exists(log):
+        return fs, None
+    names = [st.getPath() for st in fs.listStatus(log) if not st.getPath().getName().startswith("_")]
+    if not names:
+        return fs, None
+    return fs, max(names, key=lambda q: q.getName())
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
+    """The newest value of a marker, or None if it was never set."""
+    fs, p = _newest_entry(spark, path)
+    if p is None:
         return None
     stream = fs.open(p)
     try:
@@ -57,8 +72,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder or file exists, or a marker has been set at ``path``."""
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    if fs.exists(p):
+        return True
+    return _newest_entry(spark, path)[1] is not None
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
