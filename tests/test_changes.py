@@ -106,3 +106,30 @@ def test_revenue_at_issue_price(spark, folder):
     got = {r.month: [r.loans, r.revenue_current, r.revenue_at_issue, r.unpriced]
            for r in changes.revenue_at_issue_price(db).collect()}
     assert got == {k: v for k, v in exp.items()}
+
+
+@pytest.mark.parametrize("rules_name", ["BOOK_RULES", "MEMBER_RULES"])
+def test_merging_in_two_halves_equals_one_merge(spark, sf001, rules_name):
+    from pyspark.sql import functions as F
+
+    rules = getattr(changes, rules_name)
+    db = load_tables(spark, sf001)
+    target_name = rules.spec.name
+    feed = db.table(rules.feed)
+    cut = feed.approxQuantile("change_id", [0.5], 0.0)[0]
+    first = db.with_tables(**{rules.feed: feed.where(F.col("change_id") <= cut)})
+    merged1 = changes.merged_table(first.table(target_name), changes.resolve_feed(first, first.table(target_name),
+                                   first.table(rules.feed), rules), rules)
+    second = db.with_tables(**{target_name: merged1, rules.feed: feed.where(F.col("change_id") > cut)})
+    merged2 = changes.merged_table(merged1, changes.resolve_feed(second, merged1, second.table(rules.feed), rules), rules)
+    whole = changes.merged_table(db.table(target_name), changes.resolve_feed(db, db.table(target_name), feed, rules), rules)
+    assert merged2.exceptAll(whole).count() == 0 and whole.exceptAll(merged2).count() == 0
+
+
+def test_merge_job_rerun_applies_nothing_twice(spark, sf0001, tmp_path):
+    from lendlake.plans import jobs
+
+    out = str(tmp_path / "merge")
+    first = jobs.merge_book_changes(spark, sf0001, out)
+    again = jobs.merge_book_changes(spark, sf0001, out)
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
