@@ -7,7 +7,6 @@ reach, so that checkpoints and written tables survive a lost executor.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,8 +50,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a job, under the shared folder."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "lendlake-runs", job, uuid.uuid4().hex)
+    """A fresh folder for one run of a job, under the shared folder and on its file system."""
+    return f"{shared_dir(spark).rstrip('/')}/lendlake-runs/{job}/{uuid.uuid4().hex}"
