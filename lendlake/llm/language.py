@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.functions.lineage import Workspace
 from lendlake.llm.word_ids import text_slices
 
 SLOTS = 1 << 15
@@ -85,6 +86,8 @@ def train(labelled: DataFrame, rows_per_language: int = 200, landmarks_per_langu
         labelled.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang")
         .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language).select("doc_id", "n")
     )
+    # Written first, so that Spark knows its size and need not shuffle the texts to join it.
+    chosen = Workspace(labelled.sparkSession, "languages").save("sample", chosen)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, limit=SLICE_BYTES):

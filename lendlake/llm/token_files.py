@@ -57,13 +57,17 @@ def _word_ids(tokenizer_file: str, end_id: int) -> WordIds:
         return ids
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if len(known) > 600_000:
+        if len(known) > 250_000:
             known.clear()
         rows, other = [], []
         for raw in words:
             word = raw.decode("utf-8")
             if raw == END:
                 rows.append([end_id])
+            elif raw.isalpha():
+                rows.append(piece_ids(word.lower()))
+            elif raw[:-1].isalpha() and raw[-1:] in b".,":
+                rows.append(piece_ids(word[:-1].lower()) + piece_ids(word[-1]))
             elif PLAIN.fullmatch(word) and "<|" not in word:
                 pieces = PIECES.findall(word.lower())
                 rows.append(piece_ids(pieces[0]) if len(pieces) == 1 else [i for p in pieces for i in piece_ids(p)])
@@ -74,7 +78,7 @@ def _word_ids(tokenizer_file: str, end_id: int) -> WordIds:
             rows[at] = found.ids
         return np.fromiter(chain.from_iterable(rows), np.int32), np.fromiter(map(len, rows), np.int64, len(rows))
 
-    return WordIds(encode)
+    return WordIds(encode, limit=600_000)
 
 
 def words_of(text: str | None) -> list[bytes]:

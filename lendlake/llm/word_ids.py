@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_TEXT_BYTES = 8 << 20  # text handled at once in a task; one longer document is handled alone
+MAX_TEXT_BYTES = 3 << 20  # text handled at once in a task; one longer document is handled alone
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -26,7 +26,7 @@ class WordIds(dict):
     which bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 600_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 400_000):
         super().__init__()
         self._encode, self._limit = encode, limit
         self._reset()
