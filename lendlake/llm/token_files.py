@@ -53,7 +53,8 @@ def _word_ids(tokenizer_file: str, end_id: int) -> WordIds:
 
     def piece_ids(piece: str) -> list[int]:
         if (ids := known.get(piece)) is None:
-            ids = known[piece] = [t.id for t in tokenize(piece.encode("utf-8").decode("latin-1").translate(BYTE_CHARS))]
+            written = piece if piece.isascii() else piece.encode("utf-8").decode("latin-1").translate(BYTE_CHARS)
+            ids = known[piece] = [t.id for t in tokenize(written)]
         return ids
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
