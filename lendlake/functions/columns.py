@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 def trimmed_length(col: Column | str) -> Column:
     """Length in characters after removing trailing blanks only."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.char_length(F.regexp_replace(c, r" +$", ""))
+    return F.char_length(F.rtrim(c))
 
 
 def too_long(col: Column | str, max_length: int) -> Column:

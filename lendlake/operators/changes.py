@@ -68,26 +68,28 @@ def _assigns(col: str) -> Column:
 
 
 def resolve_feed(db: Tables, target: DataFrame, changes: DataFrame, rules: FeedRules,
-                 ops: tuple[str, ...] = ("insert", "update", "delete")) -> DataFrame:
+                 ops: tuple[str, ...] = ("insert", "update", "delete"), only_assigned: bool = False) -> DataFrame:
     """Every distinct change of the feed with ``outcome``: 'applied', or the
     reason it has no effect ('too_long', 'key_exists', 'no_such_key',
     'referenced').  Columns: the change's columns plus ``present0``,
-    ``referenced`` and ``outcome``."""
+    ``referenced`` and ``outcome``.  With ``only_assigned``, strings that an
+    update does not assign may have any length."""
     key = rules.key
     ch = changes.dropDuplicates(["change_id"]).where(F.col("op").isin(list(ops)))
     present = target.select(F.col(key)).distinct().withColumn("present0", F.lit(True))
-    referenced = (
-        db.loans.where(F.col(rules.ref_column).isNotNull())
-        .select(F.col(rules.ref_column).alias(key))
-        .distinct()
-        .withColumn("referenced", F.lit(True))
-    )
+    if "delete" in ops:  # only a delete can break a reference, and only of its own key
+        deleted = ch.where(F.col("op") == "delete").select(key).distinct()
+        referenced = (
+            db.loans.select(F.col(rules.ref_column).alias(key)).join(deleted, key, "left_semi").distinct().withColumn("referenced", F.lit(True))
+        )
+    else:
+        referenced = present.limit(0).select(key, F.lit(True).alias("referenced"))
     ch = (
         ch.join(present, key, "left")
         .join(referenced, key, "left")
         .withColumn("present0", F.coalesce("present0", F.lit(False)))
         .withColumn("referenced", F.coalesce("referenced", F.lit(False)))
-        .withColumn("too_long", reduce(lambda a, b: a | b, [too_long(c, n) for c, n in rules.lengths.items()]))
+        .withColumn("too_long", reduce(lambda a, b: a | b, [too_long(c, n) & _assigns(c) if only_assigned else too_long(c, n) for c, n in rules.lengths.items()]))
     )
     valid = ~F.col("too_long")
     before = Window.partitionBy(key).orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -171,7 +173,7 @@ def insert_books(db: Tables) -> tuple[DataFrame, DataFrame]:
 
 
 def update_member_addresses(db: Tables) -> tuple[DataFrame, DataFrame]:
-    r = resolve_feed(db, db.members, db.member_changes, MEMBER_RULES, ops=("update",))
+    r = resolve_feed(db, db.members, db.member_changes, MEMBER_RULES, ops=("update",), only_assigned=True)
     return merged_table(db.members, r, MEMBER_RULES), rejections(r, MEMBER_RULES)
 
 

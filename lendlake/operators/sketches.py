@@ -16,16 +16,16 @@ from lendlake.operators.activity import loan_durations
 from lendlake.sources.tables import Tables
 
 
-def approx_borrowers_per_book(db: Tables, rsd: float = 0.02) -> DataFrame:
-    """Distinct borrowers per ISBN within ``rsd`` relative standard deviation.
+def approx_borrowers_per_book(db: Tables, registers_log2: int = 12) -> DataFrame:
+    """Distinct borrowers per ISBN, from a HyperLogLog sketch of 2^12 registers.
 
-    HyperLogLog++ keeps 2^p registers per ISBN (p = 11 at rsd 0.02: 1.6 KB);
-    small counts use its sparse linear-counting range and are near exact.
+    Its relative standard error is about 1.3%; books with few borrowers keep
+    a list of hashes instead of registers and are near exact.
     """
     return (
         db.loans.where(F.col("issued_book_isbn").isNotNull() & F.col("issued_member_id").isNotNull())
         .groupBy(F.col("issued_book_isbn").alias("isbn"))
-        .agg(F.approx_count_distinct("issued_member_id", rsd).cast("double").alias("borrowers_est"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("issued_member_id", registers_log2)).cast("double").alias("borrowers_est"))
     )
 
 

@@ -291,14 +291,14 @@ def load_lending_tables(spark: SparkSession, data_dir: str, out_dir: str | None
 def _merge_job(spark, data_dir, out_dir, job, table, rules, merge_fn) -> DataFrame:
     """Merge a change feed into a table, restartably.
 
-    Progress is the last change_id folded into the committed table.  A rerun
-    with the same ``out_dir`` starts from that table and applies only the
-    changes after it, so no change is applied twice.
+    The last change_id folded into the table is committed with the table, in
+    one write.  A rerun with the same ``out_dir`` starts from that table and
+    applies only the changes after it, wherever the earlier run stopped.
     """
     db = load_tables(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, job)
     feed = db.table(rules.feed)
-    last = sinks.read_text(spark, f"{out_dir}/_last_change_id")
+    last = sinks.current_note(spark, f"{out_dir}/{table}")
     if last is not None:
         db = db.with_tables(**{table: sinks.read_current(spark, f"{out_dir}/{table}", schema=rules.spec.schema)})
         feed = feed.where(F.col("change_id") > F.lit(int(last)))
@@ -306,9 +306,7 @@ def _merge_job(spark, data_dir, out_dir, job, table, rules, merge_fn) -> DataFra
     merged, rejected = merge_fn(db)
     top = feed.agg(F.max("change_id")).first()[0]
     sinks.commit_table(rejected, f"{out_dir}/rejections/after-{last or 'start'}")
-    sinks.commit_table(merged, f"{out_dir}/{table}")
-    if top is not None:
-        sinks.write_text(spark, f"{out_dir}/_last_change_id", str(top))
+    sinks.commit_table(merged, f"{out_dir}/{table}", note=last if top is None else str(top))
     return sinks.read_current(spark, f"{out_dir}/{table}", schema=rules.spec.schema)
 
 

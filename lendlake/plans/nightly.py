@@ -111,12 +111,17 @@ def nightly_lending_run(spark: SparkSession, data_dir: str, run_dir: str, as_of:
         db = state_after(spark, source, run_dir, "circulation")
         catalog = f"{run_dir}/reports/attempt-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
         snapshots.save_report_snapshots(spark, db, catalog, as_of)
+        names = list(snapshots.SNAPSHOT_NAMES)
+        for name, report in snapshots.other_reports(db, as_of).items():
+            sinks.commit_table(report, f"{catalog}/{name}")
+            names.append(name)
+        sinks.write_text(spark, f"{catalog}/_reports", "\n".join(names))
         _mark(spark, run_dir, "reports", catalog)
 
     final = state_after(spark, source, run_dir, "circulation")
     catalog = sinks.read_text(spark, f"{run_dir}/_steps/reports")
     sizes = [(f"table:{n}", final.table(n)) for n in ("branch", "employees", "members", "books", "issued_status", "return_status")]
-    sizes += [(f"report:{n}", snapshots.read_snapshot(spark, catalog, n)) for n in snapshots.SNAPSHOT_NAMES]
+    sizes += [(f"report:{n}", snapshots.read_snapshot(spark, catalog, n)) for n in sinks.read_text(spark, f"{catalog}/_reports").splitlines()]
     out = None
     for label, df in sizes:
         row = df.select(F.lit(label).alias("output"), F.count(F.lit(1)).alias("rows"))

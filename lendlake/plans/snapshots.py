@@ -24,6 +24,22 @@ def report_snapshots(db: Tables, as_of: dt.date) -> dict[str, DataFrame]:
     }
 
 
+def other_reports(db: Tables, as_of: dt.date) -> dict[str, DataFrame]:
+    """The standing reports that are not among the snapshots."""
+    return {
+        "loans_by_employee": reports.loans_by_employee(db),
+        "frequent_issuers": reports.frequent_issuers(db),
+        "available_books": reports.available_books(db),
+        "category_income": reports.category_income(db),
+        "new_active_members": reports.new_active_members(db, as_of),
+        "employee_managers": reports.employee_managers(db),
+        "premium_book_popularity": reports.premium_book_popularity(db),
+        "unreturned_titles": reports.unreturned_titles(db),
+        "overdue_loans": reports.overdue_loans(db, as_of),
+        "top_employees": reports.top_employees(db),
+    }
+
+
 def save_report_snapshots(spark: SparkSession, db: Tables, catalog_dir: str, as_of: dt.date) -> DataFrame:
     """Write the four snapshots under ``catalog_dir``; fail before writing
     anything if any of them already exists there."""

@@ -89,7 +89,7 @@ def write_partitioned_loans(loans: DataFrame, table_path: str) -> str:
     """Write loans partitioned by issue month (NULL dates in one partition)
     as a new committed version of ``table_path``; a rerun replaces the table."""
     with_month = loans.withColumn("month", F.trunc("issued_date", "month"))
-    return sinks.commit_table(with_month.repartition("month"), table_path, partition_by=["month"])
+    return sinks.commit_table(with_month.hint("rebalance", "month"), table_path, partition_by=["month"])
 
 
 def read_partitioned_loans(spark: SparkSession, table_path: str) -> DataFrame:

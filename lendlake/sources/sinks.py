@@ -80,14 +80,24 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, table_path: str) -> str | None:
-    name = read_text(spark, f"{table_path}/{CURRENT}")
-    return f"{table_path}/{name.strip()}" if name else None
+    text = read_text(spark, f"{table_path}/{CURRENT}")
+    return f"{table_path}/{text.splitlines()[0]}" if text else None
+
+
+def current_note(spark: SparkSession, table_path: str) -> str | None:
+    """The note committed with the current version, if any."""
+    lines = (read_text(spark, f"{table_path}/{CURRENT}") or "").splitlines()
+    return lines[1] if len(lines) > 1 else None
 
 
 def commit_table(
-    df: DataFrame, table_path: str, partition_by: list[str] | None = None, fmt: str = "parquet"
+    df: DataFrame, table_path: str, partition_by: list[str] | None = None, fmt: str = "parquet", note: str | None = None
 ) -> str:
-    """Write ``df`` as a new version of the table folder and make it current."""
+    """Write ``df`` as a new version of the table folder and make it current.
+
+    ``note`` is committed with the version in one write, so that progress
+    noted there can never disagree with the table.
+    """
     spark = df.sparkSession
     version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     target = f"{table_path}/{version}"
@@ -95,7 +105,7 @@ def commit_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(target)
-    write_text(spark, f"{table_path}/{CURRENT}", version)
+    write_text(spark, f"{table_path}/{CURRENT}", f"{version}\n{note}" if note else version)
     return target
 
 

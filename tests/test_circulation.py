@@ -125,3 +125,22 @@ def test_many_ranges_with_compaction_match_one_range(spark, sf0001, tmp_path, mo
     assert circulation_runs.sinks.read_text(spark, f"{out}/_compactions")
     loans = jobs.circulation_state(spark, sf0001, out).loans.count()
     assert loans == load_tables(spark, sf0001).loans.count() + sum(1 for r in one if r[2] == "issued")
+
+
+def test_many_cycles_of_one_copy(spark):
+    """500 issue and return calls of one copy, each of a new loan, all take effect."""
+    calls = []
+    for i in range(250):
+        calls.append((2 * i, "issue", f"N{i}", None, "M1", "E1", "B1"))
+        calls.append((2 * i + 1, "return", f"N{i}", f"R{i}", None, None, None))
+    t = dt.datetime(2026, 7, 1)
+    rows = [(s, a, t, t, i, r, m, e, b, None) for s, a, i, r, m, e, b in calls]
+    db = tables_from_frames(
+        spark,
+        members=spark.createDataFrame([("M1", "A", None, None)], MEMBERS.schema),
+        employees=spark.createDataFrame([("E1", "A", None, None, None)], EMPLOYEES.schema),
+        books=spark.createDataFrame([("B1", "T", None, None, "yes", None, None)], BOOKS.schema),
+    )
+    found = circulation.apply_calls(db, spark.createDataFrame(rows, CIRCULATION_CALLS.schema))
+    assert found.rounds <= 2
+    assert [r.outcome for r in found.outcomes.orderBy("seq").collect()] == ["issued", "returned"] * 250

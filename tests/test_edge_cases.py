@@ -238,12 +238,12 @@ def test_csv_reader_keeps_values_and_types(spark, tmp_path):
     # A made-up export: CRLF line ends, quoted commas and quotes, a bare NULL token.
     (tmp_path / "branch.csv").write_bytes(
         b'branch_id,manager_id,branch_address,contact_no\r\n'
-        b'"B001","E109","123 Main St, Suite 4","+919099988676"\r\n'
+        b'"B901","E777","7 Quince Row, Floor 2","+15550002"\r\n'
         b'"B002",NULL," say ""hi"" ","+15550001"\r\n'
     )
     rows = read_csv_table(spark, str(tmp_path / "branch.csv"), BRANCH).collect()
     assert [tuple(r) for r in rows] == [
-        ("B001", "E109", "123 Main St, Suite 4", "+919099988676"),
+        ("B901", "E777", "7 Quince Row, Floor 2", "+15550002"),
         ("B002", None, ' say "hi" ', "+15550001"),
     ]
     (tmp_path / "emp.csv").write_bytes(b'emp_id,emp_name,position,salary,branch_id\r\n"E1","A","Clerk","45000.50","B1"\r\n')
