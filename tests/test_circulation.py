@@ -134,12 +134,13 @@ def test_many_cycles_of_one_copy(spark):
         calls.append((2 * i, "issue", f"N{i}", None, "M1", "E1", "B1"))
         calls.append((2 * i + 1, "return", f"N{i}", f"R{i}", None, None, None))
     t = dt.datetime(2026, 7, 1)
-    rows = [(s, a, t, t, i, r, m, e, b, None) for s, a, i, r, m, e, b in calls]
+    rows = [(s, a, t, t, i, r, m, b, e, None) for s, a, i, r, m, e, b in calls]
     db = tables_from_frames(
         spark,
         members=spark.createDataFrame([("M1", "A", None, None)], MEMBERS.schema),
         employees=spark.createDataFrame([("E1", "A", None, None, None)], EMPLOYEES.schema),
         books=spark.createDataFrame([("B1", "T", None, None, "yes", None, None)], BOOKS.schema),
+        issued_status=spark.createDataFrame([], ISSUED_STATUS.schema),
     )
     found = circulation.apply_calls(db, spark.createDataFrame(rows, CIRCULATION_CALLS.schema))
     assert found.rounds <= 2
