@@ -37,6 +37,14 @@ def month_start(col: Column | str) -> Column:
     return F.trunc(c, "month")
 
 
+def micros_between(start: Column, end: Column) -> Column:
+    """Microseconds from one wall-clock timestamp to a later one, whatever the session time zone."""
+    gap = end - start
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("decimal(18,6)")
+    seconds = part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
+    return (seconds * 1_000_000).cast("long")
+
+
 def as_date_literal(value: dt.date | str | None) -> Column:
     """A date literal; None stands for the session's current date."""
     if value is None:

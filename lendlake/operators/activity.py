@@ -173,7 +173,8 @@ GROUP BY ROLLUP (e.branch_id, b.category)
 
 
 # --------------------------------------------------------------------------
-def _first_return_per_loan(db: Tables) -> DataFrame:
+def first_return_per_loan(db: Tables) -> DataFrame:
+    """issued_id, ret: the earliest dated return (NULL if none is dated)."""
     return (
         db.returns.where(F.col("issued_id").isNotNull())
         .groupBy("issued_id")
@@ -187,7 +188,7 @@ def daily_circulation(db: Tables) -> DataFrame:
         db.loans.groupBy("issued_id")
         .agg(F.min("issued_date").alias("d"))
         .where(F.col("d").isNotNull())
-        .join(_first_return_per_loan(db), "issued_id", "left")
+        .join(first_return_per_loan(db), "issued_id", "left")
     )
     issued = loans.groupBy(F.col("d").alias("day")).agg(F.count(F.lit(1)).alias("issued"))
     returned = (
@@ -282,11 +283,9 @@ GROUP BY 1, 2 HAVING max(i.issued_date) < {AS_OF_SQL} - 365
 
 
 # --------------------------------------------------------------------------
-def loan_durations(db: Tables) -> DataFrame:
-    """Returned loans with a usable duration: ids whose rows agree on one ISBN
-    and one date, matched to a book, with the earliest dated return on or
-    after the issue day.  Columns: issued_id, category, duration."""
-    ids = (
+def agreed_loans(db: Tables) -> DataFrame:
+    """issued_id, isbn, issued: loan ids whose rows all name one ISBN and one date."""
+    return (
         db.loans.groupBy("issued_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -294,21 +293,22 @@ def loan_durations(db: Tables) -> DataFrame:
             F.min("issued_book_isbn").alias("isbn"),
             F.max("issued_book_isbn").alias("isbn_hi"),
             F.count("issued_date").alias("dates"),
-            F.min("issued_date").alias("d"),
-            F.max("issued_date").alias("d_hi"),
-        )
-        .where(
-            (F.col("isbns") == F.col("rows"))
-            & (F.col("isbn") == F.col("isbn_hi"))
-            & (F.col("dates") == F.col("rows"))
-            & (F.col("d") == F.col("d_hi"))
+            F.min("issued_date").alias("issued"),
+            F.max("issued_date").alias("issued_hi"),
         )
-        .select("issued_id", "isbn", "d")
+        .where("isbns = rows AND isbn = isbn_hi AND dates = rows AND issued = issued_hi")
+        .select("issued_id", "isbn", "issued")
     )
+
+
+def loan_durations(db: Tables) -> DataFrame:
+    """Returned loans with a usable duration: agreed loans of a catalog book
+    whose earliest dated return is on or after the issue day.
+    Columns: issued_id, category, duration."""
     dur = (
-        ids.join(_first_return_per_loan(db), "issued_id")
+        agreed_loans(db).join(first_return_per_loan(db), "issued_id")
         .where(F.col("ret").isNotNull())
-        .select("issued_id", "isbn", F.datediff("ret", "d").alias("duration"))
+        .select("issued_id", "isbn", F.datediff("ret", "issued").alias("duration"))
         .where(F.col("duration") >= 0)
     )
     return dur.join(db.books.select("isbn", "category"), "isbn").select("issued_id", "category", "duration")
@@ -444,7 +444,7 @@ def member_loan_history(db: Tables) -> DataFrame:
     loans = (
         db.loans.where(F.col("issued_member_id").isNotNull())
         .distinct()
-        .join(_first_return_per_loan(db), "issued_id", "left")
+        .join(first_return_per_loan(db), "issued_id", "left")
     )
     # Sort key first so array_sort orders by (date, NULL last), id, isbn.
     elems = loans.select(

@@ -187,7 +187,7 @@ WHERE b.status IS DISTINCT FROM (CASE WHEN coalesce(o.n, 0) >= 1 THEN 'no' ELSE
 
 
 def never_issued_books(db: Tables) -> DataFrame:
-    named = db.loans.where(F.col("issued_book_isbn").isNotNull()).select(F.col("issued_book_isbn").alias("isbn"))
+    named = db.loans.where(F.col("issued_book_isbn").isNotNull()).select(F.col("issued_book_isbn").alias("isbn")).distinct()
     return db.books.join(named, "isbn", "left_anti").select("isbn", "book_title", "category", "rental_price", "status")
 
 
@@ -200,7 +200,7 @@ WHERE NOT EXISTS (SELECT 1 FROM issued_status i WHERE i.issued_book_isbn = b.isb
 def members_without_loans(db: Tables, as_of=None) -> DataFrame:
     named = db.loans.where(F.col("issued_member_id").isNotNull()).select(
         F.col("issued_member_id").alias("member_id")
-    )
+    ).distinct()
     return db.members.join(named, "member_id", "left_anti").select(
         "member_id", "member_name", "reg_date", F.datediff(as_date_literal(as_of), F.col("reg_date")).alias("days_registered")
     )
@@ -262,51 +262,36 @@ FROM g
 def loans_issued_while_out(db: Tables) -> DataFrame:
     """Loans issued while another loan of the same copy was still out.
 
-    Per ISBN, issue events and return events are merged into one ordered
-    stream; the loans still out when L is issued are the earlier issues minus
-    the returns dated on or before L's day.  Loans returned on or before their
-    own issue day are never out and are left out of the counting side.
+    The loans still out when L is issued are those issued on earlier days,
+    less those back by L's day, plus those issued before L on its own day.
+    Days are counted per ISBN first, so a bestseller's loans are only ordered
+    within a day.  Loans back by their own issue day are never out.
     """
     loans = (
         db.loans.where(F.col("issued_book_isbn").isNotNull() & F.col("issued_date").isNotNull())
         .groupBy("issued_id")
-        .agg(F.min("issued_date").alias("d"), F.min("issued_book_isbn").alias("isbn"))
+        .agg(F.min("issued_date").alias("day"), F.min("issued_book_isbn").alias("isbn"))
     )
     firsts = (
         db.returns.where(F.col("issued_id").isNotNull() & F.col("return_date").isNotNull())
         .groupBy("issued_id")
         .agg(F.min("return_date").alias("ret"))
     )
-    loans = loans.join(firsts, "issued_id", "left")
-    ever_out = F.col("ret").isNull() | (F.col("ret") > F.col("d"))
-    issues = loans.select(
-        "isbn",
-        F.col("d").alias("day"),
-        F.lit(1).alias("kind"),
-        "issued_id",
-        ever_out.cast("int").alias("opens"),
-        F.lit(0).alias("closes"),
-    )
-    closes = loans.where(F.col("ret").isNotNull() & (F.col("ret") > F.col("d"))).select(
-        "isbn",
-        F.col("ret").alias("day"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("string").alias("issued_id"),
-        F.lit(0).alias("opens"),
-        F.lit(1).alias("closes"),
-    )
-    events = issues.unionByName(closes)
-    w = (
-        Window.partitionBy("isbn")
-        .orderBy("day", "kind", "issued_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    scored = events.withColumn(
-        "open_at_issue",
-        F.coalesce(F.sum("opens").over(w), F.lit(0)) - F.coalesce(F.sum("closes").over(w), F.lit(0)),
-    )
-    return scored.where((F.col("kind") == 1) & (F.col("open_at_issue") >= 1)).select(
-        "issued_id", "isbn", F.col("day").alias("issued_date"), F.col("open_at_issue").cast("long")
+    loans = loans.join(firsts, "issued_id", "left").withColumn("goes_out", F.coalesce(F.col("ret") > F.col("day"), F.lit(True)))
+    out = loans.where("goes_out")
+    moves = out.select("isbn", "day", F.lit(1).alias("opened"), F.lit(0).alias("closed")).unionByName(
+        out.where(F.col("ret").isNotNull()).select("isbn", F.col("ret").alias("day"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+    ).unionByName(loans.select("isbn", "day", F.lit(0).alias("opened"), F.lit(0).alias("closed")))
+    days = moves.groupBy("isbn", "day").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+    so_far = Window.partitionBy("isbn").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    out_before = days.select("isbn", "day", (F.sum(F.col("opened") - F.col("closed")).over(so_far) - F.col("opened")).alias("out_before"))
+    same_day = Window.partitionBy("isbn", "day").orderBy("issued_id").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        loans.withColumn("earlier", F.coalesce(F.sum(F.col("goes_out").cast("int")).over(same_day), F.lit(0)))
+        .join(out_before, ["isbn", "day"])
+        .withColumn("open_at_issue", F.col("out_before") + F.col("earlier"))
+        .where("open_at_issue >= 1")
+        .select("issued_id", "isbn", F.col("day").alias("issued_date"), "open_at_issue")
     )
 
 

@@ -15,9 +15,9 @@ from lendlake.functions.columns import normal_form
 from lendlake.sources.tables import Tables
 
 
-def duplicate_member_candidates(db: Tables) -> DataFrame:
-    """Pairs of member ids with equal normalised name and address."""
-    keyed = (
+def member_keys(db: Tables) -> DataFrame:
+    """member_id, name_key, address_key: members whose normalised name and address are not empty."""
+    return (
         db.members.where(F.col("member_name").isNotNull() & F.col("member_address").isNotNull())
         .select(
             "member_id",
@@ -26,6 +26,11 @@ def duplicate_member_candidates(db: Tables) -> DataFrame:
         )
         .where((F.col("name_key") != "") & (F.col("address_key") != ""))
     )
+
+
+def duplicate_member_candidates(db: Tables) -> DataFrame:
+    """Pairs of member ids with equal normalised name and address."""
+    keyed = member_keys(db)
     # Only keys held by two or more members can pair; checking that first
     # keeps the self-join to the (small) groups that produce output.
     shared = keyed.groupBy("name_key", "address_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")

@@ -49,7 +49,8 @@ def reporting_date(db: Tables) -> dt.date:
     return last + dt.timedelta(days=1)
 
 
-def _as_of(db: Tables, as_of: dt.date | str | None) -> dt.date:
+def report_day(db: Tables, as_of: dt.date | str | None) -> dt.date:
+    """``as_of`` as a date, or the reporting day if it is None."""
     if as_of is None:
         return reporting_date(db)
     return dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
@@ -79,7 +80,7 @@ def category_income(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_active_members(spark: SparkSession, data_dir: str, as_of=None, days: int = 1250) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return reports.new_active_members(db, _as_of(db, as_of), days)
+    return reports.new_active_members(db, report_day(db, as_of), days)
 
 
 def employee_managers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def unreturned_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overdue_loans(spark: SparkSession, data_dir: str, as_of=None, loan_days: int = 30) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return reports.overdue_loans(db, _as_of(db, as_of), loan_days)
+    return reports.overdue_loans(db, report_day(db, as_of), loan_days)
 
 
 def branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +106,7 @@ def branch_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_members(spark: SparkSession, data_dir: str, as_of=None, months: int = 18) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return reports.active_members(db, _as_of(db, as_of), months)
+    return reports.active_members(db, report_day(db, as_of), months)
 
 
 def top_employees(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
@@ -116,7 +117,7 @@ def member_fines(
     spark: SparkSession, data_dir: str, as_of=None, loan_days: int = 30, daily_fine: Decimal = Decimal("0.50")
 ) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return reports.member_fines(db, _as_of(db, as_of), loan_days, daily_fine)
+    return reports.member_fines(db, report_day(db, as_of), loan_days, daily_fine)
 
 
 # ---------------------------------------------------------------- activity
@@ -142,7 +143,7 @@ def employee_monthly_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lapsed_members(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return activity.lapsed_members(db, _as_of(db, as_of), days)
+    return activity.lapsed_members(db, report_day(db, as_of), days)
 
 
 def loan_duration_by_category(spark: SparkSession, data_dir: str, loan_days: int = 30) -> DataFrame:
@@ -169,7 +170,7 @@ def overdue_aging_by_branch(
     spark: SparkSession, data_dir: str, as_of=None, loan_days: int = 30, daily_fine: Decimal = Decimal("0.50")
 ) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return activity.overdue_aging_by_branch(db, _as_of(db, as_of), loan_days, daily_fine)
+    return activity.overdue_aging_by_branch(db, report_day(db, as_of), loan_days, daily_fine)
 
 
 def staff_cost_per_loan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,7 +212,7 @@ def never_issued_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def members_without_loans(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return integrity.members_without_loans(db, _as_of(db, as_of))
+    return integrity.members_without_loans(db, report_day(db, as_of))
 
 
 def damaged_returns_by_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,21 +463,21 @@ def save_report_snapshots(spark: SparkSession, data_dir: str, catalog_dir: str |
     """Save book_cnts, performance_report, active_members and fines as tables."""
     db = load_tables(spark, data_dir)
     catalog_dir = catalog_dir or new_run_dir(spark, "save_report_snapshots")
-    return snapshots.save_report_snapshots(spark, db, catalog_dir, _as_of(db, as_of))
+    return snapshots.save_report_snapshots(spark, db, catalog_dir, report_day(db, as_of))
 
 
 # ---------------------------------------------------------------- learning
 def late_return_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Open loans with the probability that they come back late."""
     db = load_tables(spark, data_dir)
-    scored, _metrics = learning.late_return_risk(db, _as_of(db, as_of))
+    scored, _metrics = learning.late_return_risk(db, report_day(db, as_of))
     return scored
 
 
 def member_churn_risk(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Active members with the probability that they stop borrowing."""
     db = load_tables(spark, data_dir)
-    scored, _auc = learning.member_churn_risk(db, _as_of(db, as_of))
+    scored, _auc = learning.member_churn_risk(db, report_day(db, as_of))
     return scored
 
 
@@ -495,16 +496,16 @@ def nightly_lending_run(spark: SparkSession, data_dir: str, run_dir: str | None
     """Validate, apply changes, voids and calls, and rebuild the reports."""
     db = load_tables(spark, data_dir)
     run_dir = run_dir or new_run_dir(spark, "nightly_lending_run")
-    return nightly.nightly_lending_run(spark, data_dir, run_dir, _as_of(db, as_of))
+    return nightly.nightly_lending_run(spark, data_dir, run_dir, report_day(db, as_of))
 
 
 def fines_by_branch_month(
     spark: SparkSession, data_dir: str, as_of=None, loan_days: int = 30, daily_fine: Decimal = Decimal("0.50")
 ) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return activity.fines_by_branch_month(db, _as_of(db, as_of), loan_days, daily_fine)
+    return activity.fines_by_branch_month(db, report_day(db, as_of), loan_days, daily_fine)
 
 
 def book_turnover(spark: SparkSession, data_dir: str, as_of=None, days: int = 365) -> DataFrame:
     db = load_tables(spark, data_dir)
-    return activity.book_turnover(db, _as_of(db, as_of), days)
+    return activity.book_turnover(db, report_day(db, as_of), days)

@@ -8,10 +8,9 @@ watermark on call_time trails the newest call by the allowed lateness plus a
 margin: an hour is emitted once, when no call that still counts can arrive,
 and its state is then dropped.
 
-Watermarks need an instant-typed column, so call_time (a wall-clock
-timestamp) is windowed as an instant on the session clock; the session time
-zone must be UTC (as ``lendlake.session`` sets it) for hours to stay
-aligned to the wall clock.
+Watermarks need an instant-typed column, so wall-clock times are read as UTC
+instants, whatever the session time zone.  Calls are counted per member first,
+and these counts per hour, so no state row holds a list of members.
 """
 
 from __future__ import annotations
@@ -22,10 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lendlake.functions.columns import micros_between
+
+
+EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def _with_window(calls: DataFrame) -> DataFrame:
-    start = F.date_trunc("hour", F.col("call_time"))
-    return calls.withColumn("window_start", start).withColumn("window_end", start + F.expr("INTERVAL 1 HOUR"))
+    past = F.make_dt_interval(mins=F.minute("call_time"), secs=F.extract(F.lit("SECOND"), F.col("call_time")))
+    return calls.withColumn("window_start", F.col("call_time") - past).withColumn(
+        "window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    )
 
 
 def counted_and_late(calls: DataFrame, allowed_lateness: dt.timedelta = dt.timedelta(hours=2)) -> tuple[DataFrame, DataFrame]:
@@ -38,18 +44,18 @@ def counted_and_late(calls: DataFrame, allowed_lateness: dt.timedelta = dt.timed
 def hourly_counts(counted: DataFrame, allowed_lateness: dt.timedelta = dt.timedelta(hours=2)) -> DataFrame:
     margin = allowed_lateness + dt.timedelta(minutes=1)
     delay = f"{int(margin.total_seconds())} seconds"
-    grouped = (
-        counted.withColumn("event_time", F.col("call_time").cast("timestamp"))
+    per_member = (
+        counted.withColumn("event_time", F.timestamp_micros(micros_between(F.expr(EPOCH), F.col("call_time"))))
         .withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "action")
-        .agg(F.count(F.lit(1)).alias("calls"), F.collect_set("member_id").alias("ms"))
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "action", "member_id")
+        .agg(F.count(F.lit(1)).alias("calls"))
+    )
+    per_hour = per_member.groupBy(F.window("w", "1 hour").alias("hour"), "action").agg(
+        F.sum("calls").alias("calls"), F.count("member_id").alias("members")
     )
-    return grouped.select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"),
-        "action",
-        "calls",
-        F.size("ms").cast("long").alias("members"),
+    wall = lambda c: F.expr(EPOCH) + F.make_dt_interval(secs=F.unix_seconds(c).cast("decimal(18,6)"))
+    return per_hour.select(
+        wall("hour.start").alias("window_start"), wall("hour.end").alias("window_end"), "action", "calls", "members"
     )
 
 

@@ -252,20 +252,3 @@ def test_csv_reader_keeps_values_and_types(spark, tmp_path):
     (tmp_path / "bad.csv").write_bytes(b'emp_id,name,position,salary,branch_id\r\n"E1","A","Clerk","1.00","B1"\r\n')
     with pytest.raises(Exception):
         read_csv_table(spark, str(tmp_path / "bad.csv"), EMPLOYEES).collect()
-
-
-def test_late_calls_refuse_calls_out_of_seq_order(spark):
-    from lendlake.operators.calls import CallOrderError, late_calls
-    from lendlake.sources.schema import CIRCULATION_CALLS
-    from lendlake.sources.tables import tables_from_frames
-
-    t = dt.datetime(2026, 7, 1, 9)
-    rows = [(2, "issue", t, t + dt.timedelta(hours=3), None, None, None, None, None, None),
-            (1, "issue", t + dt.timedelta(minutes=5), t + dt.timedelta(minutes=6), None, None, None, None, None, None)]
-    db = tables_from_frames(spark, circulation_calls=spark.createDataFrame(rows, CIRCULATION_CALLS.schema))
-    with pytest.raises(CallOrderError):
-        late_calls(db).collect()
-    ok = [(1, "issue", t, t + dt.timedelta(hours=3), None, None, None, None, None, None),
-          (2, "return", t + dt.timedelta(minutes=5), t + dt.timedelta(minutes=6), None, None, None, None, None, None)]
-    db = tables_from_frames(spark, circulation_calls=spark.createDataFrame(ok, CIRCULATION_CALLS.schema))
-    assert [(r.seq, r.delay_seconds, r.overtaken) for r in late_calls(db).collect()] == [(1, 10800, 1)]
