@@ -7,6 +7,10 @@ occur once need no further look.  The stretches of each shared anchor meet in
 one shard, equal ones as a single text with a count.  A shard's suffix array
 brings equal strings next to each other, and the common prefixes of
 neighbours tell which are at least ``length`` bytes long.
+
+An anchor inside a very common line has a stretch for every text around that
+line, too many for one shard.  The strings of such crowded anchors are counted
+by their hashes instead, which Spark combines before it shuffles them.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.lineage import Workspace
@@ -28,6 +32,7 @@ GRAM = 32  # bytes in the strings that anchors are hashes of
 STRETCH = 1000  # strings in one stretch at most
 WINDOW = 1 << 20  # strings whose anchors are computed at once
 SHARD_BYTES = 2 << 20  # text in one suffix array, unless one anchor has more
+CROWDED = 2000  # distinct stretches of one anchor that may meet in a shard
 BREAK = 0xFF  # between the texts of a shard; no UTF-8 byte plus one
 
 
@@ -103,7 +108,7 @@ def _spans(starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.concatenate([[0], gap])], starts[np.concatenate([gap - 1, [len(starts) - 1]])] + length
 
 
-def repeated_spans(docs: DataFrame, work: Workspace, length: int) -> DataFrame:
+def repeated_spans(docs: DataFrame, work: Workspace, length: int, crowded: int = CROWDED) -> DataFrame:
     """(row, first, last): starts of repeated strings, as runs, by ``row`` of docs (row, text)."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,17 +131,23 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int) -> DataFrame:
     work.drop("stretches")
     # One place to read each distinct stretch from.
     distinct = shared.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "count")).alias("at"))
-    wanted = distinct.groupBy("at.row").agg(F.collect_list(F.struct("at.start", "at.count", "anchor", "digest", "copies")).alias("parts"))
+    distinct = work.save("distinct", distinct)
+    many = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("anchor", F.lit(True).alias("crowded"))
+    wanted = distinct.join(many, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False))).groupBy("at.row").agg(
+        F.collect_list(F.struct("at.start", "at.count", "anchor", "digest", "copies", "crowded")).alias("parts")
+    )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             for text, parts in zip(batch["text"].to_pylist(), batch["parts"].to_pylist(), strict=True):
                 raw = (text or "").encode("utf-8", "replace")
                 yield pa.RecordBatch.from_pylist([
-                    {"anchor": p["anchor"], "digest": p["digest"], "copies": p["copies"], "part": raw[p["start"] : p["start"] + p["count"] + length - 1]} for p in parts
+                    {k: p[k] for k in ("anchor", "digest", "copies", "crowded")} | {"part": raw[p["start"] : p["start"] + p["count"] + length - 1]}
+                    for p in parts
                 ])
 
-    texts = docs.dropDuplicates(["row"]).join(wanted, "row").mapInArrow(read, "anchor long, digest long, copies long, part binary")
+    texts = docs.dropDuplicates(["row"]).join(wanted, "row").mapInArrow(read, "anchor long, digest long, copies long, crowded boolean, part binary")
+    texts = work.save("texts", texts)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -150,13 +161,33 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int) -> DataFrame:
         if held:
             yield from _repeated(pa.concat_tables(held), length)
 
-    spans = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "anchor long, digest long, first int, last int")
-    spans = work.save("spans", spans)
+    few = texts.where("not crowded").drop("crowded")
+    spans = few.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, "anchor long, digest long, first int, last int")
+    spans = work.save("spans", spans.unionByName(_counted(texts.where("crowded"), length)))
     return shared.join(spans, ["anchor", "digest"]).select(
         "row", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last")
     )
 
 
+def _counted(texts: DataFrame, length: int) -> DataFrame:
+    """(anchor, digest, first, last): repeated starts in the texts of crowded anchors, by counting string hashes."""
+
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digest = xxhash.xxh3_64_intdigest
+        for batch in batches:
+            for k, part in enumerate(batch["part"].to_pylist()):
+                n, view = len(part) - length + 1, memoryview(part)
+                strings = np.fromiter((digest(view[i : i + length]) for i in range(n)), np.uint64, n)
+                same = batch.select(["anchor", "digest", "copies"]).take(pa.array(np.full(n, k)))
+                yield pa.RecordBatch.from_arrays([*same.columns, pa.array(np.arange(n, dtype=np.int32)), pa.array(strings.view(np.int64))], [*same.schema.names, "first", "string"])
+
+    strings = texts.mapInArrow(hashes, "anchor long, digest long, copies long, first int, string long")
+    again = strings.groupBy("anchor", "string").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor", "string")
+    found = strings.join(again, ["anchor", "string"], "left_semi")
+    run = F.col("first") - F.row_number().over(Window.partitionBy("anchor", "digest").orderBy("first"))
+    return found.withColumn("run", run).groupBy("anchor", "digest", "run").agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run")
+
+
 def _repeated(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     """Runs of repeated starts in each text of a shard."""
     texts, copies = table["part"].to_pylist(), np.asarray(table["copies"])
@@ -175,21 +206,22 @@ def _repeated(table: pa.Table, length: int) -> Iterator[pa.RecordBatch]:
     ], ["anchor", "digest", "first", "last"])
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, crowded: int = CROWDED) -> DataFrame:
     """``docs`` with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``.
 
     Removes from the UTF-8 bytes of every ``text`` whatever is covered by a
     string of ``length`` bytes that also starts anywhere else, in the same
     text or another; all copies go.  Strings are judged on the input.
     ``kept`` has the remaining bytes, ``n_spans`` counts the removed runs.
-    NULL texts are empty.  Columns of these names are replaced.
+    NULL texts are empty.  Anchors with more than ``crowded`` distinct
+    stretches are counted instead of sorted, with the same result.  Columns of these names are replaced.
     """
     work = Workspace(docs.sparkSession, "repeats")
     docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept")
     # A row's own key; equal rows share one and are removed alike.
     row = F.xxhash64("doc_id", "text")
     texts = docs.select(row.alias("row"), F.col("text").cast("string").alias("text"))
-    runs = repeated_spans(texts, work, length).distinct().groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
+    runs = repeated_spans(texts, work, length, crowded).distinct().groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("_runs"))
     joined = docs.withColumn("row", row).join(runs, "row", "left").drop("row")
     schema = docs.select("*", F.lit(0).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.lit(b"").alias("kept")).schema
 

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from lendlake.llm import repeats, suffixes
 
@@ -22,7 +23,8 @@ def brute_force(texts, length):
     return out
 
 
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("crowded", [repeats.CROWDED, 3, 0])
+def test_matches_brute_force(spark, crowded):
     rnd = random.Random(8)
     word = lambda: "".join(rnd.choice("abcdeéö ") for _ in range(rnd.randrange(2, 9)))
     text = lambda n: " ".join(word() for _ in range(n))
@@ -32,7 +34,7 @@ def test_matches_brute_force(spark):
     texts += [text(30) + line + text(30) for _ in range(20)]
     texts += [texts[7][500:900] + "é" + texts[7][900:1300], texts[9], texts[9], shared + shared]
     rows = [(i, t, "extra") for i, t in enumerate(texts)]
-    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, kept string")).collect()
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string, kept string"), crowded=crowded).collect()
     found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got}
     assert found == dict(enumerate(brute_force(texts, 200)))
 
