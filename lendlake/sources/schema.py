@@ -182,6 +182,16 @@ LOAN_VOIDS = TableSpec(
     ),
 )
 
+HOLDS = TableSpec(
+    "holds",
+    (
+        Column("hold_id", T.StringType()),
+        Column("requested_at", T.TimestampNTZType()),
+        Column("member_id", T.StringType()),
+        Column("isbn", T.StringType()),
+    ),
+)
+
 BASE_TABLES: tuple[TableSpec, ...] = (BRANCH, EMPLOYEES, MEMBERS, BOOKS, ISSUED_STATUS, RETURN_STATUS)
-FEED_TABLES: tuple[TableSpec, ...] = (CIRCULATION_CALLS, BOOK_CHANGES, MEMBER_CHANGES, LOAN_VOIDS)
+FEED_TABLES: tuple[TableSpec, ...] = (CIRCULATION_CALLS, BOOK_CHANGES, MEMBER_CHANGES, LOAN_VOIDS, HOLDS)
 SPECS: dict[str, TableSpec] = {s.name: s for s in BASE_TABLES + FEED_TABLES}
