@@ -132,7 +132,9 @@ def repeated_spans(docs: DataFrame, work: Workspace, length: int, crowded: int =
     # One place to read each distinct stretch from.
     distinct = shared.groupBy("anchor", "digest").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "count")).alias("at"))
     distinct = work.save("distinct", distinct)
+    # Written first, so that its size is known and, if small, no stretch is shuffled to meet it.
     many = distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("anchor", F.lit(True).alias("crowded"))
+    many = work.save("crowded", many)
     wanted = distinct.join(many, "anchor", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False))).groupBy("at.row").agg(
         F.collect_list(F.struct("at.start", "at.count", "anchor", "digest", "copies", "crowded")).alias("parts")
     )
