@@ -126,6 +126,24 @@ def test_recommendations_stay_with_a_members_kind_of_book(spark):
     assert sum(int(r.member_id[1:]) % 2 == int(r.isbn[1]) for r in first) == len(first) == 40
 
 
+def test_loans_are_paired_with_the_loans_before_them(spark):
+    """Made-up histories: one loan a month, several a week, some undated, and many in one week."""
+    days = {"C1": [30 * i for i in range(9)], "C2": [2 * i for i in range(40)], "C3": [None] * 14 + [9, 9, 50], "C4": [*range(0, 70, 7), *[71] * 30, 80, 90]}
+    loans = [(m, f"{m}-{i:02}", d if d is None else D(2024, 1, 1) + dt.timedelta(days=d), f"{m}-B{i}") for m, ds in days.items() for i, d in enumerate(ds)]
+    got = {r.isbn: r.before for r in learning._with_loans_before(
+        spark.createDataFrame(loans, "member_id string, issued_id string, issued_date date, isbn string"), 5).collect()}
+    assert got == {f"{m}-B{i}": [f"{m}-B{i - j}" if i >= j else None for j in range(1, 6)] for m, ds in days.items() for i in range(len(ds))}
+
+
+def test_recommendations_follow_loans_of_different_months(spark):
+    """Made-up readers with one loan a month: whoever read B1 goes on to B2, whoever read B3 to B4."""
+    loans = [(f"L{m}-{i}", f"C{m}", D(2024, 1 + i, 1), f"B{1 + m % 2 * 2 + i}") for m in range(20) for i in range(2)]
+    loans += [("L20", "C20", D(2024, 1, 1), "B1"), ("L21", "C21", D(2024, 1, 1), "B3")]
+    db = _db(spark, loans, members=[f"C{m}" for m in range(22)], books=[(f"B{i}", "t", "Art") for i in range(1, 5)])
+    got = {r.member_id: r.isbn for r in learning.book_recommendations(db, k=1).collect()}
+    assert (got["C20"], got["C21"]) == ("B2", "B4")
+
+
 def test_levels_separate_heavy_from_lapsed_readers(spark):
     loans = [(f"L{m}-{i}", f"C{m}", D(2024, 6, 1) + dt.timedelta(days=i), "B1") for m in range(10) for i in range(40)]
     loans += [(f"L{m}", f"C{m}", D(2022, 1, 1), "B1") for m in range(10, 20)]
