@@ -100,11 +100,8 @@ def align(one: list[list], two: list[list]) -> list[list]:
 
 
 def article_slots(wrapper: list[list]) -> set[str]:
-    """The wrapper's slots that hold the article.
-
-    Slots in an article or main element, or all slots if there is none,
-    without those in menus, footers, forms, adverts, comments and the like.
-    A header counts as part of the article only inside it.
+    """The wrapper's slots that can hold an article: all without those in menus, footers,
+    forms, adverts, comments and the like.  A header counts as part of the article only inside it.
     """
     paths = {t for tokens, _ in wrapper for t in tokens if t[0] == "#"}
 
@@ -116,13 +113,17 @@ def article_slots(wrapper: list[list]) -> set[str]:
                 return False
         return True
 
-    kept = {p for p in paths if wanted(p)}
-    return {p for p in kept if re.search(r"[#/](article|main)\b", p)} or kept
+    return {p for p in paths if wanted(p)}
 
 
 def main_text(page: str | None, wanted: set[str]) -> str:
-    """The text in the wanted slots, blocks joined by one space, references decoded."""
-    return " ".join(" ".join(html.unescape(text).split()) for path, text in slots(page) if path in wanted).strip()
+    """The text in the wanted slots, blocks joined by one space, references decoded.
+
+    If the page fills slots in an article or main element, only those count.
+    """
+    found = [(path, text) for path, text in slots(page) if path in wanted]
+    inside = [(path, text) for path, text in found if re.search(r"[#/](article|main)\b", path)]
+    return " ".join(" ".join(html.unescape(text).split()) for _, text in inside or found).strip()
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:

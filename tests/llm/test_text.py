@@ -88,6 +88,16 @@ def test_page_text_is_the_article(spark):
     assert found == {i: "A & B One Two three" + " More" * i for i in range(5)} | {5: "", 6: "", 7: "plain <text>"}
 
 
+def _texts(spark, rows):
+    return {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+
+
+def test_pages_without_an_article_element_keep_their_text(spark):
+    pages = ["<body><article><p>One</p></article><p>Menu</p>", "<body><div><p>Two</p></div>", "<main>Three</main>", "<body>Four"]
+    rows = [(i + 10 * k, url, page) for k, url in enumerate(["https://a.example/x", None]) for i, page in enumerate(pages)]
+    assert _texts(spark, rows) == {i + 10 * k: t for k in (0, 1) for i, t in enumerate(["One", "Two", "Three", "Four"])}
+
+
 def test_benchmark_items_are_found_anywhere_in_a_text(spark):
     # Made-up benchmark items.
     items = [(1, "Which river flows through the old town of Varn? The slow green Lume."), (2, "Count the copper bells above the northern gate at dawn."), (3, None)]
