@@ -4,7 +4,8 @@ A page is a stream of structural tags and text slots.  Repeated parts of a
 stream become repeated groups.  The streams of a host are aligned one after
 the other (union-free: a mismatch becomes an optional group, never a choice)
 into its wrapper, a regular expression over tags and slots.  Slots carry the
-containers they lie in; those that belong to the article make up the text.
+containers they lie in.  Those that the wrapper finds on every page, always
+with the same text, are the host's frame; the others are the page's own.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +32,8 @@ TOKEN = re.compile(
 CONTAINERS = set("html head body main article section div nav header footer aside form ul ol dl table figure details dialog menu fieldset select button".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 LEFT_OUT = set("head nav footer aside form menu dialog select button fieldset".split())
-#: Words in a container's class or id that mark it as no part of the article.
+AROUND = {"form", "fieldset", "header"}  # left out, but may lie around a whole article
+#: Words in a container's class or id that hint that it is no part of the article.
 LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner sidebar nav navbar navigation menu breadcrumb breadcrumbs header footer "
     "comment comments respond reply replies disqus cookie cookies consent notice notices popup modal newsletter subscribe signup login search "
@@ -37,6 +41,7 @@ LEFT_OUT_NAMES = set(
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 LONGEST_UNIT = 8  # tokens in a repeated part
+LEAST_PAGES = 3  # fewer pages do not tell a host's frame from its articles
 SALTS = 16  # a host's streams are aligned in so many parts, then the parts
 
 
@@ -56,7 +61,7 @@ def slots(page: str | None) -> Iterator[tuple[str, str]]:
             yield f"<{m[2]}{name}>", ""
         elif not m[2]:
             words = re.findall(r"[a-z]+", " ".join(NAMES.findall(m[4])).lower())
-            path.append(".".join([name, *sorted(LEFT_OUT_NAMES.intersection(words))]))
+            path.append(".".join([name, *sorted(set(words) - {"class", "id", "role"})]))
             yield f"<{path[-1]}>", ""
         elif name in (open_names := [p.split(".")[0] for p in path]):
             del path[len(path) - 1 - open_names[::-1].index(name) :]
@@ -99,31 +104,43 @@ def align(one: list[list], two: list[list]) -> list[list]:
     return out
 
 
-def article_slots(wrapper: list[list]) -> set[str]:
-    """The wrapper's slots that can hold an article: all without those in menus, footers,
-    forms, adverts, comments and the like.  A header counts as part of the article only inside it.
+@lru_cache(maxsize=100_000)
+def _place(slot: str) -> tuple[str, bool] | None:
+    """The element that makes a slot part of the article ("article", "main" or none: ""), and whether
+    a container around it hints otherwise; None for menus, footers, comments and the like."""
+    path = [(name, bool(LEFT_OUT_NAMES.intersection(words))) for name, *words in (p.split(".") for p in slot[1:].split("/"))]
+    names = [name for name, _ in path]
+    element = next((x for x in ("article", "main") if x in names), "")
+    start = names.index(element) if element else len(path)
+    around, inside = path[:start], path[start + 1 :]
+    if any(name in LEFT_OUT - AROUND for name in names) or (not element and "header" in names):
+        return None
+    if any(name in LEFT_OUT or (hint and name not in ("article", "main")) for name, hint in inside):
+        return None
+    return element, any(name in AROUND or (hint and name not in ("html", "body", "main")) for name, hint in around)
+
+
+def article_slots(found: set[str], frame: set[str]) -> set[str]:
+    """Those of a page's slots that hold its article.
+
+    Slots in an article or main element, or all slots if the page fills none,
+    without those in menus, footers, adverts, comments and the like.  Hints
+    on containers around an article only count against it if the page has
+    another one.  Slots of the host's frame go, unless no other is left.
     """
-    paths = {t for tokens, _ in wrapper for t in tokens if t[0] == "#"}
+    place = {p: _place(p) for p in found}
+    at = lambda element, hinted: {p for p, x in place.items() if x == (element, hinted)}
+    inside = (at("article", False) or at("article", True)) | (at("main", False) or at("main", True))
+    if inside:
+        return inside - frame or inside
+    return at("", False) - frame or at("", True) - frame or at("", False) or at("", True)
 
-    def wanted(path: str) -> bool:
-        inside = False
-        for name, *marks in (p.split(".") for p in path[1:].split("/")):
-            inside |= name in ("article", "main")
-            if name in LEFT_OUT or (marks and name not in ("html", "body", "article", "main")) or (name == "header" and not inside):
-                return False
-        return True
 
-    return {p for p in paths if wanted(p)}
-
-
-def main_text(page: str | None, wanted: set[str]) -> str:
-    """The text in the wanted slots, blocks joined by one space, references decoded.
-
-    If the page fills slots in an article or main element, only those count.
-    """
-    found = [(path, text) for path, text in slots(page) if path in wanted]
-    inside = [(path, text) for path, text in found if re.search(r"[#/](article|main)\b", path)]
-    return " ".join(" ".join(html.unescape(text).split()) for _, text in inside or found).strip()
+def main_text(page: str | None, frame: set[str]) -> str:
+    """The text in the article's slots, blocks joined by one space, references decoded."""
+    found = [(path, text) for path, text in slots(page) if path[0] == "#"]
+    wanted = article_slots({path for path, _ in found}, frame)
+    return " ".join(" ".join(html.unescape(text).split()) for path, text in found if path in wanted).strip()
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -131,8 +148,9 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
     def streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "html"):
-            found = {(h, json.dumps(stream(p))) for h, p in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True)}
-            yield pa.RecordBatch.from_pylist([{"host": h, "wrapper": w} for h, w in found])
+            found = {(h, json.dumps(own)) for h, p in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True) if (own := stream(p))}
+            if found:
+                yield pa.RecordBatch.from_pylist([{"host": h, "wrapper": w} for h, w in found])
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, wrapper = None, None
@@ -155,6 +173,40 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     return found
 
 
+def host_frames(pages: DataFrame) -> DataFrame:
+    """(host, frame): the slots on every page of a host, by its wrapper, that always hold the same text."""
+
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "html"):
+            seen: dict[tuple[str, str], list] = {}
+            for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist(), strict=True):
+                own: dict[str, list[str]] = {}
+                for path, text in slots(page):
+                    if path[0] == "#":
+                        own.setdefault(path, []).append(text)
+                for path, parts in own.items():
+                    digest = xxhash.xxh64_hexdigest("\n".join(parts).encode("utf-8", "replace"))
+                    low, high, n = seen.get((host, path), (digest, digest, 0))
+                    seen[host, path] = [min(low, digest), max(high, digest), n + 1]
+            if seen:
+                yield pa.RecordBatch.from_pylist([{"host": h, "path": p, "low": a, "high": b, "n": n} for (h, p), (a, b, n) in seen.items()])
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                always = {t for tokens, mark in json.loads(row["wrapper"]) if mark in ("", "+") for t in tokens}
+                if frame := sorted(always.intersection(row["same"])):
+                    yield pa.RecordBatch.from_pylist([{"host": row["host"], "frame": json.dumps(frame)}])
+
+    same = (
+        _hosted(pages).select("host", "html").mapInArrow(texts, "host string, path string, low string, high string, n long")
+        .groupBy("host", "path").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
+        .where((F.col("low") == F.col("high")) & (F.col("n") >= LEAST_PAGES))
+        .groupBy("host").agg(F.collect_list("path").alias("same"))
+    )
+    return host_wrappers(pages).join(same, "host").select("host", "wrapper", "same").mapInArrow(frames, "host string, frame string")
+
+
 def _hosted(pages: DataFrame) -> DataFrame:
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     return pages.select("page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"), host.alias("host"))
@@ -163,21 +215,16 @@ def _hosted(pages: DataFrame) -> DataFrame:
 def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars): the main text of every whole page.
 
-    NULL or empty pages, and pages without an article, have an empty text.
-    Pages whose url names no host share one wrapper.
+    NULL or empty pages, and pages of menus and the like alone, have an empty
+    text.  Pages whose url names no host share one wrapper.
     """
-    kept = _hosted(pages).join(host_wrappers(pages), "host").select("page_id", "url", "html", "wrapper")
+    kept = _hosted(pages).join(host_frames(pages), "host", "left").select("page_id", "url", "html", "frame")
     schema = pages.select("page_id", "url", F.lit("").alias("text"), F.lit(0).cast("long").alias("n_chars")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, set[str]] = {}
         for batch in text_slices(batches, "html"):
-            texts = []
-            for wrapper, page in zip(batch["wrapper"].to_pylist(), batch["html"].to_pylist(), strict=True):
-                if wrapper not in known:
-                    known = {} if len(known) > 10_000 else known
-                    known[wrapper] = article_slots(json.loads(wrapper))
-                texts.append(main_text(page, known[wrapper]))
+            frames = (set(json.loads(frame or "[]")) for frame in batch["frame"].to_pylist())
+            texts = [main_text(page, frame) for frame, page in zip(frames, batch["html"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch["page_id"], batch["url"], pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"]
             )

@@ -98,6 +98,22 @@ def test_pages_without_an_article_element_keep_their_text(spark):
     assert _texts(spark, rows) == {i + 10 * k: t for k in (0, 1) for i, t in enumerate(["One", "Two", "Three", "Four"])}
 
 
+def test_containers_around_an_article_do_not_discard_it(spark):
+    pages = [
+        '<body><div class="content with-sidebar"><article>One</article><div class="sidebar">More</div></div>',
+        '<body><form id="page"><main><h1>Two</h1><div class="has-banner"><article>three</article></div></main></form>',
+        '<body><form><div>Four</div></form>',
+        '<body><article>Five<div class="comments"><article>Nice!</article></div></article><div class="related"><article>Six</article></div>',
+    ]
+    assert _texts(spark, [(i, f"https://{i}.example/", p) for i, p in enumerate(pages)]) == {0: "One", 1: "Two three", 2: "Four", 3: "Five"}
+
+
+def test_text_repeated_on_every_page_of_a_host_is_left_out(spark):
+    page = '<body><div class="gdpr">We count visits</div><div class="story"><p>Story {}</p></div><div class="imprint">Made by us</div>'
+    rows = [(i, "https://a.example/x", page.format(i)) for i in range(4)] + [(4, "https://a.example/", None)]
+    assert _texts(spark, rows) == {i: f"Story {i}" for i in range(4)} | {4: ""}
+
+
 def test_benchmark_items_are_found_anywhere_in_a_text(spark):
     # Made-up benchmark items.
     items = [(1, "Which river flows through the old town of Varn? The slow green Lume."), (2, "Count the copper bells above the northern gate at dawn."), (3, None)]
