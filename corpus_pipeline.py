@@ -21,9 +21,14 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    kept = simhash.near_duplicates(docs, shingle_words=3, max_bits=3).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every near-duplicate group: the one with the smallest id, or any if none has an id."""
+    # Written, so that a row keeps its number however often it is read.
+    rows = Workspace(spark, "rows").save("numbered", docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    groups = found.select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,8 +41,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaked = contamination.benchmark_matches(docs, jobs.read(spark, data_dir, "benchmark"))
-    return docs.join(leaked.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Equal texts leak alike, so the text is the key: ids may be missing or repeated.
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    leaked = contamination.benchmark_matches(keyed.select(F.col("_text").alias("doc_id"), "text"), jobs.read(spark, data_dir, "benchmark"))
+    return keyed.join(leaked.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(*docs.columns)
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
