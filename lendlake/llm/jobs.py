@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import contamination, language, page_text, perspectives, pieces, repeats, simhash, token_files, vectors
+from lendlake.llm import contamination, filter_audit, language, page_text, perspectives, pieces, repeats, simhash, token_files, vectors
 from lendlake.session import new_run_dir
 
 
@@ -74,3 +74,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")), F.lit(4)) == 2
     model = language.train(docs.where(~held_out))
     return language.predict(docs.select("doc_id", "text", held_out.alias("held_out")), model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove per language, in every order."""
+    return filter_audit.filter_interactions(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
