@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.llm import contamination, filter_audit, language, page_text, perspectives, pieces, repeats, simhash, token_files, vectors
+from lendlake.llm import contamination, filter_audit, inner_products, language, page_text, perspectives, pieces, repeats, simhash, token_files, vectors
 from lendlake.session import new_run_dir
 
 
@@ -79,3 +79,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five document filters remove per language, in every order."""
     return filter_audit.filter_interactions(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every embedding whose id is divisible by 20."""
+    vectors = read(spark, data_dir, "embeddings")
+    return inner_products.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)
