@@ -163,7 +163,8 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
 def _directions(rows: DataFrame, width: int) -> np.ndarray:
     """Orthogonal directions of falling weight, from a bounded sample; they set the speed, not the result."""
     sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").select("vector").limit(max(1, LANE_BYTES // (8 * width))).toArrow()
-    return np.linalg.svd(_matrix(sample["vector"].combine_chunks(), width).T, full_matrices=True)[0]
+    vectors = _matrix(sample["vector"].combine_chunks(), width)
+    return np.linalg.svd(vectors.T @ vectors)[0]
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64) -> DataFrame:
