@@ -200,7 +200,7 @@ def daily_circulation(db: Tables) -> DataFrame:
         .groupBy(F.greatest("d", "ret").alias("day"))
         .agg(F.count(F.lit(1)).alias("closed"))
     )
-    bounds = loans.agg(F.min("d").alias("lo"), F.greatest(F.max("d"), F.max("ret")).alias("hi"))
+    bounds = loans.agg(F.least(F.min("d"), F.min("ret")).alias("lo"), F.greatest(F.max("d"), F.max("ret")).alias("hi"))
     days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (
@@ -228,7 +228,7 @@ DAILY_CIRCULATION_SQL = """
 WITH l AS (SELECT issued_id, min(issued_date) AS d FROM issued_status GROUP BY 1 HAVING min(issued_date) IS NOT NULL),
 r AS (SELECT issued_id, min(return_date) AS ret FROM return_status WHERE issued_id IS NOT NULL GROUP BY 1),
 lr AS (SELECT l.d, r.ret FROM l LEFT JOIN r USING (issued_id)),
-days AS (SELECT CAST(unnest(generate_series((SELECT min(d) FROM lr),
+days AS (SELECT CAST(unnest(generate_series((SELECT least(min(d), min(ret)) FROM lr),
                  (SELECT greatest(max(d), max(ret)) FROM lr), INTERVAL 1 DAY)) AS DATE) AS day)
 SELECT day,
   (SELECT count(*) FROM lr WHERE d = day) AS issued,

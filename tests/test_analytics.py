@@ -47,6 +47,9 @@ def test_reader_groups_match_union_find(db, edges):
     for root, ms in comp_members.items():
         for m in ms:
             exp[m] = (min(ms), len(ms), len(comp_books[root]))
+    for r in db.loans.select("issued_member_id").distinct().collect():
+        if r.issued_member_id is not None:
+            exp.setdefault(r.issued_member_id, (r.issued_member_id, 1, 0))
     got = {r.member_id: (r.group_id, r.group_members, r.group_books) for r in graph.reader_groups(db).collect()}
     assert got == exp
 

@@ -185,14 +185,22 @@ def test_daily_circulation_counts_early_returns_on_their_day(spark):
         returns=[("R1", "L1", None, D(2024, 1, 4), None, None), ("R2", "L2", None, D(2024, 1, 1), None, None)],
     )
     got = [(r.day, r.issued, r.returned, r.out_at_end) for r in activity.daily_circulation(db).orderBy("day").collect()]
-    # L2 came back on Jan 1, before its issue and before the first day shown.
+    # L2 came back on Jan 1, before its own issue and before any other loan.
     assert got == [
+        (D(2024, 1, 1), 0, 1, 0),
         (D(2024, 1, 2), 1, 0, 1),
         (D(2024, 1, 3), 1, 0, 1),
         (D(2024, 1, 4), 0, 1, 0),
     ]
 
 
+def test_member_whose_loans_lack_an_isbn_is_a_group_of_one(spark):
+    from lendlake.operators import graph
+
+    db = _db(spark, loans=[_loan("L1", "C1"), _loan("L2", "C2"), _loan("L3", "C3", isbn=None), _loan("L4", None)])
+    assert {tuple(r) for r in graph.reader_groups(db).collect()} == {("C1", "C1", 2, 1), ("C2", "C1", 2, 1), ("C3", "C3", 1, 0)}
+
+
 def _calls(spark, rows):
     from lendlake.sources.schema import CIRCULATION_CALLS
 

@@ -2,7 +2,6 @@
 
 import datetime as dt
 import os
-import shutil
 
 from pyspark.sql import functions as F
 
@@ -55,8 +54,12 @@ def test_call_batches(spark, sf0001, tmp_path, monkeypatch):
 
 
 def test_second_increment_of_a_merge(spark, sf0001, tmp_path, monkeypatch):
-    early = str(tmp_path / "early")
-    shutil.copytree(sf0001, early, ignore=shutil.ignore_patterns("book_changes*"))
+    early = tmp_path / "early"
+    early.mkdir()
+    for table in os.listdir(sf0001):
+        if not table.startswith("book_changes"):
+            (early / table).symlink_to(os.path.join(sf0001, table))
+    early = str(early)
     feed = spark.read.parquet(os.path.join(sf0001, "book_changes.parquet"))
     half = feed.approxQuantile("change_id", [0.5], 0.0)[0]
     feed.where(F.col("change_id") <= half).write.parquet(os.path.join(early, "book_changes.parquet"))
