@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.lineage import Workspace
 from lendlake.llm.word_ids import text_slices
 
-ITEMS_PER_INDEX = 2000  # items in one index; more items make more indexes
+ITEMS_PER_INDEX = 2000  # items in one index; more items make more indexes, with the same weights
 BLOCK = 8  # items that share a row of maxima
 SHINGLE = 5
 K1, B = 1.2, 0.75
@@ -71,6 +72,16 @@ class Terms(dict):
         return number
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """What BM25 weighs words by: figures of the whole benchmark, whatever index an item is in."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    frequency: dict[str, int]  # items that hold a word
+
+
 @dataclass
 class Index:
     item_ids: list[int | None]
@@ -82,22 +93,20 @@ class Index:
     _terms: Terms | None = field(default=None, repr=False)
 
     @classmethod
-    def build(cls, items: list[tuple[int, str | None]]) -> Index:
+    def build(cls, items: list[tuple[int, str | None]], of: Statistics) -> Index:
         texts = [(i, *question_and_answer(t)) for i, t in items if words(t)]
         counts = [Counter(q + a) for _, q, a in texts]
         vocabulary = {w: k for k, w in enumerate(sorted({w for c in counts for w in c}))}
-        lengths = np.array([c.total() for c in counts], float)
-        frequency = Counter(w for c in counts for w in c)
         impact = np.zeros((len(vocabulary), -(-len(counts) // BLOCK) * BLOCK), np.float32)
         for k, c in enumerate(counts):
             for w, tf in c.items():
-                idf = np.log(1 + (len(counts) - frequency[w] + 0.5) / (frequency[w] + 0.5))
-                impact[vocabulary[w], k] = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[k] / lengths.mean()))
+                idf = np.log(1 + (of.items - of.frequency[w] + 0.5) / (of.frequency[w] + 0.5))
+                impact[vocabulary[w], k] = idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * c.total() / of.mean_words))
         total = impact.sum(axis=0)
         impact /= np.where(total > 0, total, 1)
         return cls(
             [i for i, _, _ in texts], [(shingles(q), set(a)) for _, q, a in texts], vocabulary, impact,
-            impact.reshape(len(vocabulary), -1, BLOCK).max(axis=2), 2 * max(64, int(lengths.max(initial=0))),
+            impact.reshape(len(vocabulary), impact.shape[1] // BLOCK, BLOCK).max(axis=2), 2 * max(64, of.most_words),
         )
 
     def matches(self, texts: list[str | None], least_score: float, least_overlap: float) -> list[tuple[int, int, float, float, float]]:
@@ -154,22 +163,47 @@ class Index:
         )
 
 
+def _with_words(items: DataFrame) -> DataFrame:
+    """(item_id, text, words) of the distinct items that have words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [q + a for q, a in map(question_and_answer, batch["text"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.string()))], ["item_id", "text", "words"])
+
+    return items.distinct().mapInArrow(run, "item_id long, text string, words array<string>").where("size(words) > 0")
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5, least_overlap: float = 0.8) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap) of every document that holds an item.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  The
     benchmark goes to the tasks in indexes of about ``ITEMS_PER_INDEX`` items,
-    and each index meets every passage.  Documents and items without words
-    match nothing; a repeated row gives repeated matches.
+    and each index meets every passage; weights and passages follow from the
+    whole benchmark, so the number of indexes changes no score.  Documents and
+    items without words match nothing, so an empty benchmark gives no rows; a
+    repeated row gives repeated matches.
     """
+    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    indexes = max(1, -(-items.count() // ITEMS_PER_INDEX))
+    work = Workspace(spark, "benchmark")
+    items = work.save("items", _with_words(benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))))
+    count, mean, most = items.agg(F.count(F.lit(1)), F.avg(F.size("words")), F.max(F.size("words"))).first()
+    if not count:
+        return spark.createDataFrame([], SCHEMA)
+    vocabulary = lambda rows: rows.select(F.explode(F.array_distinct("words")).alias("word"))
+    frequency = vocabulary(items).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    indexes = -(-count // ITEMS_PER_INDEX)
+    if indexes > 1:
+        frequency = work.save("frequency", frequency)
     found = None
     for k in range(indexes):
-        index = Index.build([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(indexes)) == k).distinct().collect()])
-        part = docs.mapInArrow(_search(index, least_score, least_overlap), SCHEMA)
-        found = part if found is None else found.unionByName(part)
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(indexes)) == k)
+        words = frequency.join(vocabulary(part).distinct(), "word", "left_semi") if indexes > 1 else frequency
+        of = Statistics(count, mean, most, {r.word: r.n for r in words.collect()})
+        index = Index.build([tuple(r) for r in part.select("item_id", "text").collect()], of)
+        matches = docs.mapInArrow(_search(index, least_score, least_overlap), SCHEMA)
+        found = matches if found is None else found.unionByName(matches)
     return found
 
 

@@ -77,14 +77,16 @@ def train(labelled: DataFrame, rows_per_language: int = 200, landmarks_per_langu
     """Fit on (doc_id, text, lang): at most ``rows_per_language`` whole texts of each language.
 
     The rows are those with the smallest hashes of their ids, so the same
-    table gives the same model.  Rows without a language or letters are left
+    table gives the same model; repeated rows count once.  Rows without a language or letters are left
     out; a table without any usable row gives a model that answers ``und``.
     """
     labelled = labelled.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
+    labelled = labelled.withColumn("said", F.xxhash64("text"))  # an id may be repeated with other texts
+    order = Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "said")
     chosen = (
-        labelled.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang")
-        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language).select("doc_id", "n")
+        labelled.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang", "said")
+        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language)
+        .groupBy("doc_id", "lang", "said").agg(F.min("n").alias("n"))
     )
     # Written first, so that Spark knows its size and need not shuffle the texts to join it.
     chosen = Workspace(labelled.sparkSession, "languages").save("sample", chosen)
@@ -94,7 +96,8 @@ def train(labelled: DataFrame, rows_per_language: int = 200, landmarks_per_langu
             packed = np.packbits(presence(batch["text"].to_pylist()), axis=1)
             yield pa.RecordBatch.from_arrays([batch["lang"], batch["n"], pa.array([r.tobytes() for r in packed])], ["lang", "n", "slots"])
 
-    sample = labelled.join(chosen, "doc_id").select("lang", "n", "text").mapInArrow(run, "lang string, n int, slots binary").collect()
+    sample = labelled.join(chosen, ["doc_id", "lang", "said"]).select("lang", "n", "text").mapInArrow(run, "lang string, n int, slots binary")
+    sample = sample.dropDuplicates(["lang", "n"]).collect()
     sample = sorted((r.lang, r.n, r.slots) for r in sample if any(r.slots))
     if not sample:
         return LanguageModel([UNKNOWN], np.zeros((SLOTS, 1), np.float32))

@@ -1,6 +1,7 @@
 """Text operators against their libraries, round trips and hand-made cases."""
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -65,16 +66,44 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert {(r.lang_pred, r.score) for r in language.predict(odd, language.train(odd.withColumn("lang", F.lit("en")))).collect()} == {("und", 0.0)}
 
 
+def test_repeated_rows_do_not_change_the_language_model(spark):
+    # Made-up texts; one id is repeated, also with another text.
+    rows = [(1, "der Hund und die Katze", "de"), (1, "das Haus am See", "de"), (2, "the dog and the cat", "en"), (3, "a house by the lake", "en")]
+    table = lambda copies: spark.createDataFrame(rows[:1] * copies + rows[1:], "doc_id long, text string, lang string")
+    once, often = (language.train(table(copies), rows_per_language=500) for copies in (1, 400))
+    assert once.languages == often.languages == ["de", "en"]
+    assert np.allclose(once.weights, often.weights, atol=1e-3)
+
+
 def test_every_participant_gets_the_dialogue(spark):
     # A made-up conversation.
     rows = [(1, 1, "ann", "Hi"), (1, 0, "system", "Be kind"), (1, 2, "bob", None), (1, 300, "ann", "Bye"), (2, 0, "system", "x"), (None, None, None, "?")]
     found = perspectives.perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
-    assert sorted((r.conv_id or 0, r.speaker, r.part) for r in found) == [(0, "unknown", 0), (1, "ann", 0), (1, "ann", 1), (1, "bob", 0), (1, "bob", 1)]
-    ann = next(r for r in found if (r.speaker, r.part) == ("ann", 0))
+    assert sorted((r.conv_id or 0, r.speaker) for r in found) == [(0, "unknown"), (1, "ann"), (1, "bob")]
+    ann = next(r for r in found if r.speaker == "ann")
     assert ann.text == (
         "<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nHi<|im_end|>\n<|im_start|>user name=bob\n<|im_end|>\n"
+        "<|im_start|>assistant\nBye<|im_end|>\n"
     )
-    assert [ann.text[m.start : m.end] for m in ann.masks] == ["Hi<|im_end|>\n"]
+    assert [ann.text[m.start : m.end] for m in ann.masks] == ["Hi<|im_end|>\n", "Bye<|im_end|>\n"]
+
+
+def test_long_dialogues_match_a_plain_rendering(spark):
+    # Made-up dialogues; two speakers differ only in a character that names cannot hold.
+    rnd = random.Random(12)
+    who = ["system", "Ann Lee", "Ann_Lee", "bob", None, "  "]
+    talks = {c: [(t if rnd.random() < 0.95 else None, rnd.choice(who), rnd.choice(["Hi", "", None, f"日 {t}"])) for t in range(n)] for c, n in ((1, 700), (2, 3), (3, 40))}
+    rows = [(c, *t, 1) for c, talk in talks.items() for t in talk]
+    got = {(r.conv_id, r.speaker): (r.n_turns, r.text, [r.text[m.start : m.end] for m in r.masks])
+           for r in perspectives.perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, speaker int")).collect()}
+    want = {}
+    for c, talk in talks.items():
+        talk = sorted((t is not None, t or 0, (r or "").strip() or "unknown", x or "") for t, r, x in talk)
+        for me in {r for _, _, r, _ in talk} - {"system"}:
+            head = {r: "assistant" if r == me else r if r == "system" else "user name=" + r.replace(" ", "_") for _, _, r, _ in talk}
+            text = "".join(f"<|im_start|>{head[r]}\n{x}<|im_end|>\n" for _, _, r, x in talk)
+            want[c, me] = (len(talk), text, [f"{x}<|im_end|>\n" for _, _, r, x in talk if r == me])
+    assert got == want
 
 
 def test_page_text_is_the_article(spark):
@@ -124,6 +153,25 @@ def test_benchmark_items_are_found_anywhere_in_a_text(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (6, 2)]
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+    # Made-up benchmark items and documents that quote them, with some words left out.
+    rnd = random.Random(14)
+    items = [(i, " ".join(f"w{int(rnd.paretovariate(0.7)) % 400}" for _ in range(rnd.randrange(6, 40))) + "? Yes it is.") for i in range(60)]
+    texts = [" ".join(w for w in rnd.choice(items)[1].split() if rnd.random() < 0.97) for _ in range(200)]
+    docs, benchmark = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for size in (2000, 7):
+        monkeypatch.setattr(contamination, "ITEMS_PER_INDEX", size)
+        found.append({(r.doc_id, r.item_id): round(r.score, 5) for r in contamination.benchmark_matches(docs, benchmark).collect()})
+    assert found[0] == found[1] and len(found[0]) > 50
+
+
+def test_benchmark_without_words_matches_nothing(spark):
+    docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
+    for items in ([], [(1, None), (2, " ... ")]):
+        assert contamination.benchmark_matches(docs, spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
 def test_audit_finds_exactly_the_damaged_records(spark):
     pages = spark.createDataFrame([(i, f"u{i}", "x" * (i % 50)) for i in range(2500)] + [(None, None, None)], "page_id long, url string, html string")
     # Made-up damage: one changed page and one lost at the end of its file.
