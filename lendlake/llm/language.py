@@ -86,7 +86,7 @@ def train(labelled: DataFrame, rows_per_language: int = 200, landmarks_per_langu
     chosen = (
         labelled.where("lang is not null and doc_id is not null and text is not null").select("doc_id", "lang", "said")
         .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows_per_language)
-        .groupBy("doc_id", "lang", "said").agg(F.min("n").alias("n"))
+        .select("doc_id", "lang", "said").distinct().withColumn("n", F.row_number().over(order))
     )
     # Written first, so that Spark knows its size and need not shuffle the texts to join it.
     chosen = Workspace(labelled.sparkSession, "languages").save("sample", chosen)
