@@ -182,14 +182,18 @@ SELECT * FROM r WHERE len(reasons) > 0
 
 
 # --------------------------------------------------------------------------
-def dedupe_loans(db: Tables) -> tuple[DataFrame, DataFrame]:
-    """(one row per loan id with a single version, all versions of conflicting ids).
+def loan_versions(db: Tables) -> DataFrame:
+    """Each loan id with its distinct versions.
 
-    Versions are collected per id with a set aggregate, which de-duplicates
-    map-side, so exact repeats never travel and one shuffle serves both outputs.
+    They are collected with a set aggregate, which de-duplicates map-side, so
+    exact repeats never travel.
     """
     others = [c for c in ISSUED_STATUS.names if c != "issued_id"]
-    per_id = db.loans.groupBy("issued_id").agg(F.collect_set(F.struct(*others)).alias("versions"))
+    return db.loans.groupBy("issued_id").agg(F.collect_set(F.struct(*others)).alias("versions"))
+
+
+def dedupe_loans(per_id: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one row per loan id with a single version, all versions of conflicting ids), from ``loan_versions``."""
     single = per_id.where(F.size("versions") == 1).select("issued_id", F.col("versions")[0].alias("v")).select(
         "issued_id", "v.*"
     )

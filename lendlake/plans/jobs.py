@@ -250,7 +250,8 @@ def dedupe_loans(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """One row per loan id; ids with conflicting versions go to a conflicts table."""
     db = load_tables(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, "dedupe_loans")
-    single, conflicts = checks.dedupe_loans(db)
+    # Written once, as both outputs are made from it.
+    single, conflicts = checks.dedupe_loans(cut_lineage(checks.loan_versions(db)))
     sinks.commit_table(conflicts, f"{out_dir}/loan_conflicts")
     sinks.commit_table(single, f"{out_dir}/issued_status")
     return sinks.read_current(spark, f"{out_dir}/issued_status")

@@ -21,7 +21,6 @@ CSV_READ_OPTIONS = {
     "nullValue": "NULL",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "mode": "FAILFAST",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -29,9 +28,27 @@ CSV_READ_OPTIONS = {
 }
 
 
+def _files_with_broken_values(spark: SparkSession, path: str) -> list[str]:
+    """Files in which a quoted value runs over a line end: some line then holds an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).where(quotes % 2 == 1)
+    return [r.file for r in lines.select(F.col("_metadata.file_path").alias("file")).distinct().collect()]
+
+
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Read one CSV export with the table's declared schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(spec.schema).csv(path)
+    """Read one CSV export with the table's declared schema.
+
+    Files are read in splits by many tasks.  Only a file with line ends inside
+    quoted values needs one task that follows the quotes from its start; a
+    first pass over the lines finds such files.
+    """
+    reader = spark.read.options(**CSV_READ_OPTIONS).schema(spec.schema)
+    broken = _files_with_broken_values(spark, path)
+    if not broken:
+        return reader.csv(path)
+    is_broken = F.col("_metadata.file_path").isin(broken)
+    whole = reader.option("multiLine", "true").csv(path).where(is_broken)
+    return reader.option("multiLine", "false").csv(path).where(~is_broken).unionByName(whole)
 
 
 def csv_line(spec: TableSpec):

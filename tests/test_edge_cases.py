@@ -260,3 +260,27 @@ def test_csv_reader_keeps_values_and_types(spark, tmp_path):
     (tmp_path / "bad.csv").write_bytes(b'emp_id,name,position,salary,branch_id\r\n"E1","A","Clerk","1.00","B1"\r\n')
     with pytest.raises(Exception):
         read_csv_table(spark, str(tmp_path / "bad.csv"), EMPLOYEES).collect()
+
+
+def test_csv_files_are_read_in_splits_unless_values_hold_line_ends(spark, tmp_path):
+    from lendlake.sources.exports import read_csv_table
+    from lendlake.sources.schema import BRANCH
+
+    # Made-up exports: one plain, one with line ends inside values, in a folder with a blank in its name.
+    folder = tmp_path / "branch exports"
+    folder.mkdir()
+    head = b"branch_id,manager_id,branch_address,contact_no\r\n"
+    plain = [(f"P{i}", None, f'{i} "Main", Road ', "+1") for i in range(20_000)]
+    (folder / "plain one.csv").write_bytes(head + b"".join(f'"{a}",NULL,"{c.replace(chr(34), chr(34) * 2)}","{d}"\r\n'.encode() for a, _, c, d in plain))
+    maxima = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        split = read_csv_table(spark, str(folder), BRANCH)
+        assert split.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, split.collect())) == sorted(plain)
+        (folder / "broken.csv").write_bytes(head + b'"B1","E1","2 Hill\nTop ""x""\n","+2"\r\n"B2",NULL,"\n,","+3"\r\n')
+        both = read_csv_table(spark, str(folder), BRANCH)
+        assert both.rdd.getNumPartitions() > 3
+        assert sorted(map(tuple, both.collect()), key=str) == sorted([*plain, ("B1", "E1", '2 Hill\nTop "x"\n', "+2"), ("B2", None, "\n,", "+3")], key=str)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", maxima)
