@@ -173,12 +173,22 @@ def test_benchmark_without_words_matches_nothing(spark):
 
 
 def test_audit_finds_exactly_the_damaged_records(spark):
-    pages = spark.createDataFrame([(i, f"u{i}", "x" * (i % 50)) for i in range(2500)] + [(None, None, None)], "page_id long, url string, html string")
-    # Made-up damage: one changed page and one lost at the end of its file.
-    replica = pages.where("page_id is null or page_id != 1999").withColumn("html", F.when(F.col("page_id") == 77, F.lit("y" * 27)).otherwise(F.col("html")))
-    archive = fixity.records(pages)
-    assert sorted((r.page_id, r.damage) for r in fixity.audit(archive, fixity.records(replica)).collect()) == [(77, "changed"), (1999, "missing")]
-    assert fixity.audit(archive, archive).count() == 0
+    # Made-up damage: a page changed, one grown and one lost in mid-file, one lost at a file's end, copies lost and a page added.
+    rnd = random.Random(9)
+    pages = [(i, f"u{i}", "x" * (i % 50)) for i in range(2500)] + [(None, None, None)] * 5 + [(None, "v", str(i)) for i in range(20)] + [(30, "again", "y")] * 3
+    replica = [p for p in pages if p[0] not in (1200, 1999)] + [(9000, "new", "")]
+    replica[77], replica[400] = (77, "u77", "y" * 27), (400, "u400", "longer " * 100)
+    replica.remove((None, None, None)), replica.remove((30, "again", "y")), replica.remove((None, "v", "7"))
+    rnd.shuffle(replica)
+    table = lambda rows: fixity.records(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    found = [(r.page_id or -1, r.copies, r.damage) for r in fixity.audit(table(pages), table(replica)).collect()]
+    assert sorted(found) == [
+        (-1, 1, "missing"), (-1, 1, "missing"), (30, 1, "missing"), (77, 1, "changed"), (400, 1, "changed"), (1200, 1, "missing"), (1999, 1, "missing"), (9000, 1, "extra"),
+    ]
+    rnd.shuffle(pages)
+    assert fixity.audit(table(pages), table(sorted(pages, key=str))).count() == 0
+    assert fixity.audit(table([]), table([])).count() == 0
+    assert fixity.audit(table(pages[:2]), table([])).count() == 2
 
 
 def test_tokenizer_folder_comes_from_the_environment():
