@@ -1,5 +1,6 @@
 """Text operators against their libraries, round trips and hand-made cases."""
 
+import math
 import os
 import random
 import zlib
@@ -153,17 +154,37 @@ def test_benchmark_items_are_found_anywhere_in_a_text(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (6, 2)]
 
 
-def test_scores_do_not_depend_on_the_number_of_indexes(spark, monkeypatch):
+def test_benchmark_scores_equal_exhaustive_scoring(spark, monkeypatch):
     # Made-up benchmark items and documents that quote them, with some words left out.
     rnd = random.Random(14)
     items = [(i, " ".join(f"w{int(rnd.paretovariate(0.7)) % 400}" for _ in range(rnd.randrange(6, 40))) + "? Yes it is.") for i in range(60)]
-    texts = [" ".join(w for w in rnd.choice(items)[1].split() if rnd.random() < 0.97) for _ in range(200)]
+    quote = lambda: " ".join(w for w in rnd.choice(items)[1].split() if rnd.random() < 0.97)
+    texts = [" ".join(quote() for _ in range(rnd.choice([1, 1, 9]))) for _ in range(150)]
+
+    own = {i: contamination.words(t) for i, t in items}
+    frequency = {w: sum(w in ws for ws in own.values()) for ws in own.values() for w in ws}
+    mean, cell = sum(map(len, own.values())) / 60, 64
+    want = {}
+    for i, t in items:
+        weight = {w: math.log(1 + (60 - frequency[w] + 0.5) / (frequency[w] + 0.5)) * (n := own[i].count(w)) / (n + 1.2 * (0.25 + 0.75 * len(own[i]) / mean)) for w in own[i]}
+        question, answer = contamination.question_and_answer(t)
+        question = contamination.shingles(question)
+        for d, text in enumerate(texts):
+            ws = contamination.words(text)
+            for at in range(0, len(ws), cell):
+                passage = ws[at : at + 2 * cell]
+                score = sum(x for w, x in weight.items() if w in passage) / sum(weight.values())
+                held = len(question & contamination.shingles(passage)) / len(question)
+                if score >= 0.6 and held >= 0.5 and len(set(answer) & set(passage)) >= 0.5 * len(set(answer)):
+                    want[d, i] = max(want.get((d, i), 0), round(score, 4))
+
     docs, benchmark = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    found = []
-    for size in (2000, 7):
+    for size, cells in ((50_000, 1 << 21), (7, 10)):
         monkeypatch.setattr(contamination, "ITEMS_PER_INDEX", size)
-        found.append({(r.doc_id, r.item_id): round(r.score, 5) for r in contamination.benchmark_matches(docs, benchmark).collect()})
-    assert found[0] == found[1] and len(found[0]) > 50
+        monkeypatch.setattr(contamination, "CELLS", cells)
+        found = contamination.benchmark_matches(docs, benchmark, least_score=0.6, least_overlap=0.5).collect()
+        assert {(r.doc_id, r.item_id) for r in found} == set(want) and len(want) > 50
+        assert all(abs(r.score - want[r.doc_id, r.item_id]) < 1e-3 for r in found)
 
 
 def test_benchmark_without_words_matches_nothing(spark):
