@@ -33,12 +33,14 @@ CONTAINERS = set("html head body main article section div nav header footer asid
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 LEFT_OUT = set("head nav footer aside form menu dialog select button fieldset".split())
 AROUND = {"form", "fieldset", "header"}  # left out, but may lie around a whole article
-#: Words in a container's class or id that hint that it is no part of the article.
+#: Names of containers, by class, id or role, that hint that they are no part of the article.
 LEFT_OUT_NAMES = set(
     "ad ads advert adverts advertisement sponsor sponsored promo banner sidebar nav navbar navigation menu breadcrumb breadcrumbs header footer "
     "comment comments respond reply replies disqus cookie cookies consent notice notices popup modal newsletter subscribe signup login search "
     "share sharing social related recommended widget pagination pager toolbar".split()
 )
+#: Words for a container as such: the word before them says what it holds ("social-links", but not "social-history").
+HOLDERS = set("area bar block box button buttons container inner item items left links list outer panel posts right section slot top unit wrap wrapper".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 LONGEST_UNIT = 8  # tokens in a repeated part
 LEAST_PAGES = 3  # fewer pages do not tell a host's frame from its articles
@@ -60,8 +62,8 @@ def slots(page: str | None) -> Iterator[tuple[str, str]]:
         if name not in CONTAINERS:
             yield f"<{m[2]}{name}>", ""
         elif not m[2]:
-            words = re.findall(r"[a-z]+", " ".join(NAMES.findall(m[4])).lower())
-            path.append(".".join([name, *sorted(set(words) - {"class", "id", "role"})]))
+            given = re.findall(r"[a-z][a-z_-]*", " ".join(NAMES.findall(m[4])).lower())
+            path.append(".".join([name, *sorted({x.strip("_-") for x in given})]))
             yield f"<{path[-1]}>", ""
         elif name in (open_names := [p.split(".")[0] for p in path]):
             del path[len(path) - 1 - open_names[::-1].index(name) :]
@@ -104,20 +106,29 @@ def align(one: list[list], two: list[list]) -> list[list]:
     return out
 
 
+def _hint(name: str) -> str:
+    """What a container's name says that it holds, if that hints at something beside the article; else ""."""
+    words = re.split("[_-]+", name)
+    while len(words) > 1 and words[-1] in HOLDERS:
+        words.pop()
+    return words[-1] if words[-1] in LEFT_OUT_NAMES else ""
+
+
 @lru_cache(maxsize=100_000)
 def _place(slot: str) -> tuple[str, bool] | None:
     """The element that makes a slot part of the article ("article", "main" or none: ""), and whether
     a container around it hints otherwise; None for menus, footers, comments and the like."""
-    path = [(name, bool(LEFT_OUT_NAMES.intersection(words))) for name, *words in (p.split(".") for p in slot[1:].split("/"))]
+    path = [(name, {_hint(x) for x in given} - {""}) for name, *given in (p.split(".") for p in slot[1:].split("/"))]
     names = [name for name, _ in path]
     element = next((x for x in ("article", "main") if x in names), "")
     start = names.index(element) if element else len(path)
     around, inside = path[:start], path[start + 1 :]
     if any(name in LEFT_OUT - AROUND for name in names) or (not element and "header" in names):
         return None
-    if any(name in LEFT_OUT or (hint and name not in ("article", "main")) for name, hint in inside):
+    # A header in an article is the article's own.
+    if any(name in LEFT_OUT or (hint - {"header"} and name not in ("article", "main")) for name, hint in inside):
         return None
-    return element, any(name in AROUND or (hint and name not in ("html", "body", "main")) for name, hint in around)
+    return element, any(name in AROUND or bool(hint and name not in ("html", "body", "main")) for name, hint in around)
 
 
 def article_slots(found: set[str], frame: set[str]) -> set[str]:

@@ -138,6 +138,16 @@ def test_containers_around_an_article_do_not_discard_it(spark):
     assert _texts(spark, [(i, f"https://{i}.example/", p) for i, p in enumerate(pages)]) == {0: "One", 1: "Two three", 2: "Four", 3: "Five"}
 
 
+def test_names_remove_only_what_they_say(spark):
+    # Made-up pages: names that merely contain a word for menus, headers or adverts, and names that mean them.
+    article = [
+        '<header class="entry-header"><h1>Title</h1></header>', '<section id="social-history">One</section>', '<div class="ad-hoc-networks">two</div>',
+        '<div class="social-links">Like</div>', '<div id="post-12-comments" class="comments-area">Nice!</div>', '<div class="cookie_notice wide">We use</div>',
+        '<div class="related-posts">More</div>', '<div class="sidebar-right">Side</div>', '<div class="post-12">three</div>',
+    ]
+    assert _texts(spark, [(1, "https://a.example/x", f"<article>{''.join(article)}</article>")]) == {1: "Title One two three"}
+
+
 def test_text_repeated_on_every_page_of_a_host_is_left_out(spark):
     page = '<body><div class="gdpr">We count visits</div><div class="story"><p>Story {}</p></div><div class="imprint">Made by us</div>'
     rows = [(i, "https://a.example/x", page.format(i)) for i in range(4)] + [(4, "https://a.example/", None)]
