@@ -218,9 +218,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20, scal
 
     started = work.save("started", blocks.mapInArrow(first, "query_ids binary, queries binary, least binary, need double, found_ids binary, found_scores binary"))
     parts = lanes.agg(F.max("part")).first()[0]
+    # Both sides hold vectors, and the queries are repeated for every lane: far more than their files' sizes suggest, so neither is broadcast.
     meetings = (
         started.select("query_ids", "queries", "least", "need", F.explode(F.sequence(F.lit(0), F.lit(parts))).alias("part"))
-        .join(lanes.where("part > 0 or piece > 0"), "part")
+        .join(lanes.where("part > 0 or piece > 0").hint("merge"), "part")
         .where("reach >= need")
         .select("query_ids", "queries", "least", "ids", "vectors")
     )

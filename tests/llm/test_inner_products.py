@@ -34,6 +34,12 @@ def test_search_matches_all_products(spark, monkeypatch):
     assert {tuple(r) for r in got.collect()} == brute_force(rows, [r for r in rows if r[0] % 10 == 0], 6)
 
 
+def test_vectors_are_not_broadcast(spark, capsys):
+    table = spark.range(200).selectExpr("id as vec_id", "array(cos(id), sin(id), id / 50) as embedding")
+    inner_products.top_inner_products(table, table.where("vec_id % 10 = 0")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_few_vectors_and_none(spark):
     none = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert inner_products.top_inner_products(none, none).count() == 0
