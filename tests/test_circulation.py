@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -145,3 +146,18 @@ def test_many_cycles_of_one_copy(spark):
     found = circulation.apply_calls(db, spark.createDataFrame(rows, CIRCULATION_CALLS.schema))
     assert found.rounds <= 2
     assert [r.outcome for r in found.outcomes.orderBy("seq").collect()] == ["issued", "returned"] * 250
+
+
+def test_size_estimates_stay_small_over_many_cycles(spark, capsys):
+    """Made-up calls: one copy goes out and comes back 70 times.  Spark's estimate of the result's size has few digits."""
+    db, _ = _random_batch(spark, 0)
+    db = db.with_tables(books=spark.createDataFrame([("978-0", "t", "c", None, "yes", "a", "p")], BOOKS.schema))
+    t = dt.datetime(2026, 7, 1)
+    calls = []
+    for i in range(70):
+        calls.append((2 * i, "issue", t, t, f"N{i}", None, "M1", "978-0", "E1", None))
+        calls.append((2 * i + 1, "return", t, t, f"N{i}", f"R{i}", None, None, None, "Good"))
+    found = circulation.apply_calls(db, spark.createDataFrame(calls, CIRCULATION_CALLS.schema))
+    found.outcomes.explain("cost")
+    digits = [int(n) for n in re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)]
+    assert max(digits) < 2000
