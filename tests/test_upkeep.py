@@ -150,3 +150,9 @@ def test_levels_separate_heavy_from_lapsed_readers(spark):
     db = _db(spark, loans, members=[f"C{m}" for m in range(21)])
     level = {r.member_id: r.level for r in learning.membership_levels(db, D(2024, 8, 1), levels=2).collect()}
     assert level == {f"C{m}": 1 if m < 10 else 2 if m < 20 else 0 for m in range(21)}
+
+
+def test_levels_read_the_loans_once(spark, sf0001):
+    """Later steps start from the written measures, not from the loans."""
+    files = jobs.membership_levels(spark, sf0001).inputFiles()
+    assert files and not any("issued_status" in f for f in files)
