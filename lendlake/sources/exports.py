@@ -8,7 +8,6 @@ stays decimal(10,2).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +56,7 @@ def csv_line(spec: TableSpec):
     cells = []
     for c in spec.columns:
         text = F.col(c.name).cast("string")
-        quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
         cells.append(F.when(F.col(c.name).isNull(), F.lit("NULL")).otherwise(quoted))
     return F.concat_ws(",", *cells)
 
@@ -69,18 +68,11 @@ def write_csv_export(df: DataFrame, path: str, spec: TableSpec) -> None:
     folder reads back with ``read_csv_table``.  Spark's own CSV writer quotes
     the NULL token and trims blanks, so lines are formatted here instead.
     """
-    header = ",".join(spec.names)
-
-    def with_header(batches):
-        first = True
-        for pdf in batches:
-            if first:
-                yield pd.DataFrame({"value": [header]})
-                first = False
-            yield pdf
-
-    lines = df.select(csv_line(spec).alias("value"))
-    lines.mapInPandas(with_header, "value string").write.option("lineSep", "\r\n").mode("errorifexists").text(path)
+    line, header = csv_line(spec), F.lit(",".join(spec.names) + "\r\n")
+    # The low 33 bits of these ids number a task's rows from 0.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = df.select(F.when(first, F.concat(header, line)).otherwise(line).alias("value"))
+    lines.write.option("lineSep", "\r\n").mode("errorifexists").text(path)
 
 
 def verify_csv_round_trip(spark: SparkSession, csv_dirs: dict[str, str], sources: dict[str, DataFrame],
@@ -88,17 +80,20 @@ def verify_csv_round_trip(spark: SparkSession, csv_dirs: dict[str, str], sources
     """Read each export back and compare it with its source as a multiset.
 
     One row per table: rows read, NULL cells read, and whether the rows equal
-    the source's (``exceptAll`` both ways, so repeated rows must match too).
+    the source's, repeated rows included.  Equal rows of both sides are counted
+    together, so that each export is parsed once.
     """
     rows = []
     for name, folder in csv_dirs.items():
         spec = specs[name]
-        back = read_csv_table(spark, folder, spec)
-        src = sources[name].select(*spec.names)
+        back = read_csv_table(spark, folder, spec).select(*spec.names, F.lit(True).alias("_read"))
+        src = sources[name].select(*spec.names, F.lit(False).alias("_read"))
+        copies = back.unionByName(src).groupBy(*spec.names).agg(F.count_if("_read").alias("_back"), F.count_if(~F.col("_read")).alias("_source"))
         nulls = sum(F.when(F.col(c).isNull(), 1).otherwise(0) for c in spec.names)
-        n, null_cells = back.agg(F.count(F.lit(1)), F.coalesce(F.sum(nulls), F.lit(0))).first()
-        same = back.exceptAll(src).limit(1).count() == 0 and src.exceptAll(back).limit(1).count() == 0
-        rows.append((name, int(n), int(null_cells), bool(same)))
+        n, null_cells, differ = copies.agg(
+            F.coalesce(F.sum("_back"), F.lit(0)), F.coalesce(F.sum(F.col("_back") * nulls), F.lit(0)), F.count_if(F.col("_back") != F.col("_source"))
+        ).first()
+        rows.append((name, n, null_cells, differ == 0))
     return spark.createDataFrame(rows, "table_name string, rows_read long, null_cells long, same_as_source boolean")
 
 

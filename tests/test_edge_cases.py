@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lendlake.operators import activity, changes, checks, integrity, reports
 from lendlake.sources.schema import BOOKS, BRANCH, EMPLOYEES, ISSUED_STATUS, LOAN_VOIDS, MEMBERS, RETURN_STATUS
@@ -284,3 +285,25 @@ def test_csv_files_are_read_in_splits_unless_values_hold_line_ends(spark, tmp_pa
         assert sorted(map(tuple, both.collect()), key=str) == sorted([*plain, ("B1", "E1", '2 Hill\nTop "x"\n', "+2"), ("B2", None, "\n,", "+3")], key=str)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", maxima)
+
+
+def test_csv_exports_are_compared_in_one_reading(spark, tmp_path, monkeypatch):
+    from lendlake.sources import exports
+    from lendlake.sources.schema import BRANCH
+
+    rows = [("B1", None, ' "Hill", 2 ', "+1"), ("B1", None, ' "Hill", 2 ', "+1"), ("B2", "E1", "é", None)]
+    source = spark.createDataFrame(rows, BRANCH.schema)
+    folder = str(tmp_path / "branch")
+    exports.write_csv_export(source.coalesce(1), folder, BRANCH)
+    parsed, read = spark.sparkContext.accumulator(0), exports.read_csv_table
+
+    def counted(*args):
+        seen = F.udf(lambda _: parsed.add(1) or True, "boolean")
+        return read(*args).where(seen("branch_id"))
+
+    monkeypatch.setattr(exports, "read_csv_table", counted)
+    compare = lambda src: tuple(exports.verify_csv_round_trip(spark, {"branch": folder}, {"branch": src}, {"branch": BRANCH}).first())
+    assert compare(source) == ("branch", 3, 2 + 1, True)
+    assert parsed.value == 3
+    assert compare(source.distinct()) == ("branch", 3, 3, False)
+    assert compare(source.unionByName(source.limit(1))) == ("branch", 3, 3, False)
