@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from lendlake.functions.columns import normalize_text
 from lendlake.operators import follow_up, learning, upkeep
@@ -106,6 +107,14 @@ def test_archive_keeps_every_row_in_one_place(spark, sf0001, tmp_path, monkeypat
         assert multiset(rows) == multiset(db.table(table).collect())
 
 
+def test_archive_joins_each_table_once(spark, sf0001, monkeypatch):
+    joined, join = [], DataFrame.join
+    with monkeypatch.context() as m:
+        m.setattr(DataFrame, "join", lambda self, *a, **k: joined.append(self.columns) or join(self, *a, **k))
+        jobs.archive_closed_loans(spark, sf0001)
+    assert [joined.count(spec.names) for spec in (ISSUED_STATUS, RETURN_STATUS)] == [1, 1]
+
+
 def test_isbn_found_by_title(spark):
     db = _db(spark, [], books=[("B1", "Café  Noir!", "Art"), ("B2", "Twice", "Art"), ("B3", "TWICE", "Art"), ("B4", None, "Art"), ("B5", "?", "Art")])
     keyed = [("L1", "B1", "Twice"), ("L2", None, "café noir"), ("L3", "X", "twice."), ("L4", None, None), ("L5", None, "!"), ("L6", "X", "gone")]
