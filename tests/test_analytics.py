@@ -78,6 +78,12 @@ def test_book_rank_is_the_pagerank_fixed_point(db, edges):
     assert [got[b][1] for b in order] == list(range(1, len(books) + 1))
 
 
+def test_co_borrowed_pairs_are_dealt_by_their_number(db, monkeypatch):
+    whole = Counter(graph.co_borrowed_pairs(db, min_members=3).collect())
+    monkeypatch.setattr(graph, "PAIRS_A_TASK", 5_000)
+    assert whole and Counter(graph.co_borrowed_pairs(db, min_members=3).collect()) == whole
+
+
 def test_co_borrowed_pairs_skip_heavy_members(db):
     small = graph.co_borrowed_pairs(db, min_members=3, max_books=5).collect()
     assert all(r.isbn_a < r.isbn_b and r.members >= 3 for r in small)
