@@ -161,3 +161,12 @@ def test_size_estimates_stay_small_over_many_cycles(spark, capsys):
     found.outcomes.explain("cost")
     digits = [int(n) for n in re.findall(r"sizeInBytes=[\d.]+E\+(\d+)", capsys.readouterr().out)]
     assert max(digits) < 2000
+
+
+def test_catalog_is_never_sent_whole(spark, sf0001, capsys):
+    """Spark would send every task a table whose files are small; joins with the catalog sort both sides instead."""
+    db = load_tables(spark, sf0001)
+    circulation.checked_issues(db, db.calls).explain()
+    assert re.search(r"SortMergeJoin \[isbn#\d+\], \[isbn#\d+\], LeftOuter", capsys.readouterr().out)
+    circulation.books_after(db, db.books.select("isbn", "status")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
