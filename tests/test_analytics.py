@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from lendlake.functions.columns import normalize_text
 from lendlake.operators import graph, matching, sampling, sketches
 from lendlake.operators.activity import loan_durations
-from lendlake.sources.tables import load_tables
+from lendlake.sources.schema import ISSUED_STATUS
+from lendlake.sources.tables import load_tables, tables_from_frames
 
 from .conftest import data_root
 
@@ -192,3 +193,13 @@ def test_approx_top_books_thresholds(db):
     got = {r.isbn: r.loans_est for r in sketches.approx_top_books(db, 0.001, 0.0001).collect()}
     assert {i for i, c in counts.items() if c > 0.001 * n} <= set(got)
     assert all(counts[i] >= 0.0009 * n and abs(got[i] - counts[i]) <= 0.0001 * n for i in got)
+
+
+def test_book_rank_settles_a_chain_in_as_many_rounds_as_it_has_books(spark, monkeypatch):
+    """Each member borrows two books, the next member the second of them and another one."""
+    loans = [(f"L{i}{k}", f"M{i}", None, None, f"B{i + k}", None) for i in range(7) for k in (0, 1)]
+    written = []
+    monkeypatch.setattr(graph, "cut_lineage", lambda df, keep=graph.cut_lineage: written.append(1) or keep(df))
+    scores = graph.book_rank(tables_from_frames(spark, issued_status=spark.createDataFrame(loans, ISSUED_STATUS.schema))).collect()
+    assert len(scores) == 8 and abs(scores[0].score - scores[1].score) < 1e-10  # a chain is the same from both ends
+    assert len(written) <= 16
