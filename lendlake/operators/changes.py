@@ -76,7 +76,8 @@ def resolve_feed(db: Tables, target: DataFrame, changes: DataFrame, rules: FeedR
     update does not assign may have any length."""
     key = rules.key
     ch = changes.dropDuplicates(["change_id"]).where(F.col("op").isin(list(ops)))
-    present = target.select(F.col(key)).distinct().withColumn("present0", F.lit(True))
+    # Spark judges the target by its compressed files; the hint keeps its keys out of the driver's memory.
+    present = target.select(F.col(key)).distinct().withColumn("present0", F.lit(True)).hint("merge")
     if "delete" in ops:  # only a delete can break a reference, and only of its own key
         deleted = ch.where(F.col("op") == "delete").select(key).distinct()
         referenced = (

@@ -1,5 +1,7 @@
 """Report plans stay JVM-side, join on keys and push filters into the scan."""
 
+import re
+
 import pytest
 
 from lendlake.plans import jobs
@@ -42,3 +44,13 @@ def test_dated_filter_reaches_the_scan(spark, sf0001):
 def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.loans_by_employee(spark, sf0001))
     assert "ReadSchema: struct<issued_id:string,issued_book_name:string,issued_emp_id:string>" in plan
+
+
+@pytest.mark.parametrize("name", ["book_issue_counts", "category_income", "overdue_loans", "branch_performance", "member_fines", "change_rejections"])
+def test_catalog_and_members_are_never_sent_whole(spark, sf0001, name):
+    """Spark would send every task a table whose files are small; these joins sort both sides instead."""
+    plan = _plan(getattr(jobs, name)(spark, sf0001))
+    keys = "isbn|issued_book_isbn|member_id|issued_member_id"
+    assert re.search(rf"SortMergeJoin \[({keys})#", plan)
+    if name != "change_rejections":  # there, the few deleted keys may be sent
+        assert not re.search(rf"BroadcastHashJoin \[({keys})#", plan)
